@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 def one_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per key value, for tables whose rows repeated under one key are identical copies.
 
-    Only the requested columns are kept, so the shuffle that removes the copies moves narrow rows; a
-    hash shuffle on a unique id is never skewed, however the other columns are distributed.
+    Because copies are identical, the distinct rows of a projection that includes the key are exactly
+    one row per key. Every kept column is then a grouping column, so Catalyst pushes filters written
+    after this call below the de-duplication and into the Parquet scan, and only the requested columns
+    are shuffled. A hash shuffle on rows that contain a unique id is never skewed.
     """
     cols = [key, *[c for c in columns if c != key]] if columns else df.columns
-    return df.select(*cols).dropDuplicates([key])
+    return df.select(*cols).distinct()
 
 
 def with_known_flag(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:

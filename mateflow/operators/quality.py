@@ -133,20 +133,48 @@ def over_delivered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataF
             .select("harvest_id", "kilos", "delivered_kilos", "delivery_count"))
 
 
+def _key_and_size(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Key violations (rows with a null or repeated key) and the row count of a table, in one aggregation."""
+    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    bad = F.col(key).isNull() | (F.col("n") > 1)
+    return counts.agg(F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("violations"),
+                      F.sum("n").alias("rows")) \
+        .select(F.lit(table).alias("table_name"), F.lit("key").alias("check_name"), "violations", "rows")
+
+
+def _bound_counts(df: DataFrame, table: str) -> DataFrame:
+    """Rows of bound_violations for one table, counted in a single pass over distinct rows."""
+    key = TABLE_KEYS[table]
+    checks = [(c, char_length(F.col(c)) > n) for t, c, n in TEXT_BOUNDS if t == table]
+    if table == "sale_records":
+        checks.append(("amount", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
+                       | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
+    rows = df.select(key, *[c for c, _ in checks]).distinct()
+    total = None
+    for _, cond in checks:
+        term = F.count_if(F.coalesce(cond, F.lit(False)))
+        total = term if total is None else total + term
+    return rows.agg(total.alias("violations")).select(F.lit(table).alias("table_name"),
+                                                      F.lit("bound").alias("check_name"), "violations")
+
+
 def data_quality_summary(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """One scorecard: violation count and row count per table and check (0 when clean)."""
-    keys = key_violations(tables).groupBy("table_name").agg(F.sum("row_count").alias("violations")) \
-        .withColumn("check_name", F.lit("key"))
+    """One scorecard: violation count and row count per table and check (0 when clean).
+
+    Each table's row count comes out of the same aggregation as its key check, and each table's bounds
+    are checked in one pass, so the scorecard reads every table a small, fixed number of times.
+    """
+    sized = _union([_key_and_size(df, name, TABLE_KEYS[name]) for name, df in tables.items()])
+    sizes = sized.select("table_name", "rows")
     orphans = orphan_rows(tables).groupBy(F.col("child_table").alias("table_name")) \
         .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("orphan"))
-    bounds = bound_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")) \
-        .withColumn("check_name", F.lit("bound"))
+    bounds = [_bound_counts(tables[t], t) for t in ["lots", "workers", "buyers", "sale_records", "tasks"]]
     single = [
         ("workers", "domain", role_domain_violations(tables["workers"])),
         ("harvests", "future", future_harvests(tables["harvests"], as_of)),
         ("sale_records", "unaudited", unaudited_sales(tables["sale_records"], tables["sale_audit"])),
     ]
-    counted = [keys, orphans, bounds] + [
+    counted = [sized.select("table_name", "check_name", "violations"), orphans] + bounds + [
         df.agg(F.count(F.lit(1)).alias("violations"))
           .select(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"), "violations")
         for t, c, df in single]
@@ -157,8 +185,6 @@ def data_quality_summary(tables: dict[str, DataFrame], as_of: dt.date) -> DataFr
               + [(t, "bound") for t in ["lots", "workers", "buyers", "sale_records", "tasks"]]
               + [("workers", "domain"), ("harvests", "future"), ("sale_records", "unaudited")])
     grid = spark.createDataFrame(checks, "table_name string, check_name string")
-    sizes = _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-                    for name, df in tables.items()])
     return (grid.join(found, ["table_name", "check_name"], "left")
             .join(sizes, "table_name", "left")
             .select("table_name", "check_name",

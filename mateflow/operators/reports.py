@@ -44,7 +44,7 @@ def above_average_sales(sales: DataFrame) -> DataFrame:
     The test ``amount * count > sum`` is made in exact decimals, so no rounding of the mean can move a
     sale across the line. Null amounts neither count in the mean nor qualify.
     """
-    s = sales.dropDuplicates(["sale_id"])
+    s = sales.distinct()
     total = s.select(F.sum("amount")).scalar()
     n = s.select(F.count("amount")).scalar()
     return s.where(F.col("amount") * n > total)
@@ -77,7 +77,7 @@ def sorted_sales(sales: DataFrame, by: str | None) -> DataFrame:
     Nulls sort last and ties go by sale id. Any other field, including None, returns the same rows in
     no fixed order. The field is matched ignoring case and end spaces.
     """
-    s = sales.dropDuplicates(["sale_id"])
+    s = sales.distinct()
     field = (by or "").strip().lower()
     if field == "amount":
         return s.orderBy(F.desc_nulls_last("amount"), F.asc("sale_id"))
