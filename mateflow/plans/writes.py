@@ -20,13 +20,15 @@ from mateflow.plans.reports import RECORDS_DATE
 from mateflow.session import checkpoint_root, source_tag
 from mateflow.sources import SCHEMAS, TableStore, load_table
 
+# Bump when the layout of a stored table changes, so that old outputs are not mixed with new ones.
+STORE_VERSION = 1
 # Catalog schema that holds the published standing reports.
 REPORTS_SCHEMA = "farm_reports"
 
 
 def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
     """The store of tables derived from the farm tables in ``tables_dir``."""
-    return TableStore(spark, f"{checkpoint_root(spark)}/mateflow_store/{source_tag(tables_dir)}")
+    return TableStore(spark, f"{checkpoint_root(spark)}/mateflow_store/v{STORE_VERSION}/{source_tag(tables_dir)}")
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
