@@ -73,3 +73,13 @@ def test_kilos_model_flags_absurd_entries(spark, odd_dir):
     huge = got[got.kilos > 1_000_000]
     assert len(huge) == 0 or huge.suspicious.all()
     assert got.suspicious.mean() < 0.5
+
+
+def test_smoothing_fold_agrees_with_closed_form(spark, small_dir):
+    from mateflow.operators.models import _smoothed_by_fold
+    cal = reports.monthly_lot_calendar(spark, small_dir)
+    folded = _smoothed_by_fold(cal, 0.3).toPandas().sort_values(["lot_id", "month_start"])
+    closed = reports.smoothed_monthly_kilos(spark, small_dir, alpha=0.3).toPandas().sort_values(["lot_id", "month_start"])
+    assert np.allclose(folded.smoothed.to_numpy(), closed.smoothed.to_numpy(), rtol=1e-9)
+    flat = reports.smoothed_monthly_kilos(spark, small_dir, alpha=1.0).toPandas()
+    assert (flat.smoothed == flat.total_kilos).all()
