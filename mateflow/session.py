@@ -42,14 +42,14 @@ def build_session(master: str | None = None, app_name: str = "mateflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: the cluster's ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session), fall back to a folder inside the session's
-    warehouse, which on a cluster is shared storage as well, and register it for ``checkpoint()``.
+    When the setting is absent (a bare local session), fall back to a stable folder inside the session's
+    warehouse (on a cluster, shared storage as well). Unless a checkpoint folder is already registered,
+    the root is registered for ``checkpoint()``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_mateflow_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
