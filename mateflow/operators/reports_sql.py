@@ -126,3 +126,22 @@ SELECT lot_id, processed_on, CAST(total_kilos AS BIGINT) AS total_kilos, CAST(to
        END AS yield_per_hectare
 FROM q
 """
+
+# The yield facts per lot, buyer and worker, without the surrogate fact id.
+YIELD_FACTS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sale_records), d AS (SELECT DISTINCT * FROM deliveries),
+h AS (SELECT DISTINCT * FROM harvests),
+reach AS (SELECT s.sale_id, s.amount, s.sold_on, s.buyer_id, d.harvest_id
+          FROM s JOIN d ON s.delivery_id = d.delivery_id JOIN h ON d.harvest_id = h.harvest_id),
+hb AS (SELECT harvest_id, buyer_id, SUM(amount) AS amount, MAX(sold_on) AS last_sold FROM reach GROUP BY 1, 2),
+g AS (SELECT h.lot_id, hb.buyer_id, h.worker_id, MAX(hb.last_sold) AS processed_on, SUM(h.kilos) AS total_kilos,
+             SUM(hb.amount) AS total_amount
+      FROM hb JOIN h ON hb.harvest_id = h.harvest_id GROUP BY 1, 2, 3),
+q AS (SELECT g.*, l.hectares, sign(g.total_kilos) * ((20000 * abs(CAST(g.total_kilos AS HUGEINT)) + CAST(l.hectares * 100 AS HUGEINT))
+             // NULLIF(2 * CAST(l.hectares * 100 AS HUGEINT), 0)) AS hundredths FROM g LEFT JOIN lots l ON g.lot_id = l.lot_id)
+SELECT lot_id, buyer_id, worker_id, processed_on, CAST(total_kilos AS BIGINT) AS total_kilos,
+       CAST(total_amount AS DECIMAL(22,2)) AS total_amount,
+       CASE WHEN hectares IS NULL OR hectares <= 0 THEN CAST(0 AS DECIMAL(10,2))
+            WHEN abs(hundredths) <= 9999999999 THEN CAST(CAST(hundredths AS DECIMAL(20,0)) * 0.01 AS DECIMAL(10,2)) END AS yield_per_hectare
+FROM q
+"""

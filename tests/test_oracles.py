@@ -15,3 +15,15 @@ def test_matches_duckdb_small(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_matches_duckdb_odd(spark, odd_dir, name):
     assert_same(getattr(reports, name)(spark, odd_dir), odd_dir, ORACLE_SQL[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_yield_facts_grain_matches_duckdb(spark, small_dir, odd_dir, folder):
+    from pyspark.sql import functions as F
+
+    from mateflow.operators import reports as ops
+    from mateflow.operators.reports_sql import YIELD_FACTS_SQL
+    from mateflow.sources import load_table
+    d = small_dir if folder == "small" else odd_dir
+    facts = ops.yield_facts(*[load_table(spark, d, t) for t in ["harvests", "deliveries", "sale_records", "lots"]])
+    assert_same(facts.withColumn("total_amount", F.col("total_amount").cast("decimal(22,2)")), d, YIELD_FACTS_SQL)
