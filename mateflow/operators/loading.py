@@ -168,4 +168,39 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
 
 __all__ = ["MODES", "accepted_incoming", "incoming_rejections", "number_incoming", "accepted_sales",
            "sale_rejections", "accepted_tasks", "task_rejections", "migrated_workers", "worker_rejections",
-           "audit_rows", "logged_at", "max_id", "unseen", "one_per_key"]
+           "audit_rows", "logged_at", "max_id", "unseen", "batch_rejections"]
+
+
+def batch_rejections(batch: DataFrame, table: str, parents: dict[str, DataFrame],
+                     stored: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Every declared rule a batch of ``table`` rows breaks, one row per row key and reason.
+
+    The rules come from the table's declarations: its primary key (not null, once in the batch, not
+    already stored), its foreign keys (a non-null value must name a row of the parent given in
+    ``parents``), its text bounds, the money range, the worker-role list, and for harvests no harvest day
+    after ``as_of``. Parents that are not given are not checked.
+    """
+    from mateflow.sources.schemas import FOREIGN_KEYS, TABLE_KEYS, TEXT_BOUNDS
+    key = TABLE_KEYS[table]
+    counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = batch.join(counts, batch[key].eqNullSafe(counts[key]), "left").drop(counts[key])
+    rules: list[tuple[str, Column]] = [("null_key", F.col(key).isNull()), ("repeated_key", F.col("_n") > 1)]
+    if stored is not None:
+        seen = stored.select(F.col(key).alias("_stored_key")).distinct().withColumn("_is_stored", F.lit(True))
+        flagged = flagged.join(seen, flagged[key] == seen["_stored_key"], "left").drop("_stored_key")
+        rules.append(("existing_key", F.col("_is_stored")))
+    for child, fk, parent in FOREIGN_KEYS:
+        if child == table and parent in parents:
+            flagged = with_known_flag(flagged, fk, parents[parent], TABLE_KEYS[parent], f"_{fk}_ok")
+            rules.append((f"unknown_{fk}", ~F.col(f"_{fk}_ok")))
+    for t, column, bound in TEXT_BOUNDS:
+        if t == table:
+            rules.append((f"{column}_too_long", char_length(F.col(column)) > bound))
+    if table in ("sale_records", "sales"):
+        rules.append(("amount_out_of_range", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
+                      | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
+    if table == "workers":
+        rules.append(("role_not_in_domain", canonical_role(F.col("role")).isNull()))
+    if table == "harvests" and as_of is not None:
+        rules.append(("future_harvest", F.col("harvested_on") > F.lit(as_of)))
+    return _rejections(flagged, [key], rules).distinct()

@@ -184,3 +184,33 @@ def load_incoming_harvests(spark: SparkSession, tables_dir: str, as_of: dt.date
         store.append(loading.number_incoming(new, after), "harvest_loads")
         loaded = store.read("harvest_loads", SCHEMAS["harvest_loads"])
     return loaded.join(accepted.select("line_id"), "line_id", "left_semi").select(*SCHEMAS["harvest_loads"].names)
+
+
+def append_rows(spark: SparkSession, store: TableStore, batch: DataFrame, table: str,
+                parents: dict[str, DataFrame] | None = None, on_violation: str = "fail",
+                as_of: dt.date | None = None) -> DataFrame:
+    """Append a batch to a stored table after checking every declared rule of that table.
+
+    Columns missing from the batch are null, as in an INSERT that names fewer columns. With
+    ``on_violation="fail"`` (the default, like a failing INSERT) nothing is written when any row breaks a
+    rule and a ValueError is raised; with ``"quarantine"`` the good rows are appended and the rejected
+    ones written to ``<table>_quarantine`` with their reasons. Returns the rows appended by this call.
+    """
+    loading._check_mode(on_violation)
+    schema = SCHEMAS[table]
+    for field in schema.fields:
+        if field.name not in batch.columns:
+            batch = batch.withColumn(field.name, F.lit(None).cast(field.dataType))
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).checkpoint(eager=True)
+    stored = store.read(table, schema)
+    rejected = loading.batch_rejections(batch, table, parents or {}, stored, as_of).checkpoint(eager=True)
+    if not rejected.isEmpty():
+        if on_violation == "fail":
+            raise ValueError(f"{rejected.count()} rule violations in the {table} batch; nothing was written")
+        store.append(rejected, f"{table}_quarantine")
+    key = schema.fields[0].name
+    good = batch.join(rejected.select(key).distinct(), batch[key].eqNullSafe(rejected[key]), "left_anti")
+    if good.isEmpty():
+        return spark.createDataFrame([], schema)
+    _, written = store.append(good, table)
+    return written.select(*schema.names)

@@ -207,3 +207,30 @@ def test_tenure_edge_cases(spark):
     df = spark.createDataFrame([(s, e) for s, e, _ in cases], "s date, e date")
     got = [r[0] for r in df.select(completed_years(F.col("s"), F.col("e"))).collect()]
     assert got == [y for _, _, y in cases]
+
+
+def test_append_rows_checks_every_rule(spark, tmp_path):
+    from mateflow.sources import TableStore
+    store = TableStore(spark, str(tmp_path / "store"))
+    lots = spark.createDataFrame([(1, "Lote 1", Decimal("3.00"), "Misiones", None)], SCHEMAS["lots"])
+    workers = spark.createDataFrame([(3, "Ana", "Cosechero", None, "Activo")], SCHEMAS["workers"])
+    parents = {"lots": lots, "workers": workers}
+    good = spark.createDataFrame([(10, 1, 3, dt.date(2025, 5, 1), 7000), (11, None, None, None, None)],
+                                 "harvest_id long, lot_id long, worker_id long, harvested_on date, kilos int")
+    written = append_rows_call(spark, store, good, parents)
+    assert sorted(r.harvest_id for r in written.collect()) == [10, 11]
+    bad = spark.createDataFrame([(10, 1, 3, dt.date(2025, 5, 2), 1), (12, 9, 3, dt.date(2027, 1, 1), 1),
+                                 (13, 1, 3, dt.date(2025, 1, 1), 1), (13, 1, 3, dt.date(2025, 1, 1), 1),
+                                 (14, 1, 3, dt.date(2025, 1, 1), 5)],
+                                "harvest_id long, lot_id long, worker_id long, harvested_on date, kilos int")
+    with pytest.raises(ValueError):
+        append_rows_call(spark, store, bad, parents)
+    assert store.read("harvests", SCHEMAS["harvests"]).count() == 2
+    kept = append_rows_call(spark, store, bad, parents, "quarantine")
+    assert [r.harvest_id for r in kept.collect()] == [14]
+    reasons = {(r.harvest_id, r.reason) for r in store.read("harvests_quarantine").collect()}
+    assert reasons == {(10, "existing_key"), (12, "unknown_lot_id"), (12, "future_harvest"), (13, "repeated_key")}
+
+
+def append_rows_call(spark, store, batch, parents, mode="fail"):
+    return writes.append_rows(spark, store, batch, "harvests", parents, mode, as_of=dt.date(2026, 1, 21))
