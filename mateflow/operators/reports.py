@@ -102,17 +102,29 @@ def yearly_production(harvests: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("year")))
 
 
-def harvest_yield(harvests: DataFrame, lots: DataFrame) -> DataFrame:
-    """Kilos per hectare of every harvest; 0.00 when the lot is missing or its area unusable."""
+def harvest_yield(harvests: DataFrame, lots: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Kilos per hectare of every harvest; 0.00 when the lot is missing or its area unusable.
+
+    With ``ids`` (a frame with a ``harvest_id`` column) the yield is looked up for those ids only, by
+    left joins, so an id that names no harvest gets 0.00, as a lookup of a missing harvest does.
+    """
     h = one_per_key(harvests, "harvest_id", "lot_id", "kilos")
+    if ids is not None:
+        h = ids.select("harvest_id").distinct().join(h, "harvest_id", "left")
     return (h.join(lots.select("lot_id", "hectares"), "lot_id", "left")
             .select("harvest_id", per_hectare(F.col("kilos"), F.col("hectares")).alias("yield_per_hectare")))
 
 
-def worker_tenure(workers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Completed years of service of every worker on ``as_of``; null for a null start date."""
-    return workers.select("worker_id", "full_name",
-                          completed_years(F.col("started_on"), F.lit(as_of)).alias("years"))
+def worker_tenure(workers: DataFrame, as_of: dt.date, ids: DataFrame | None = None) -> DataFrame:
+    """Completed years of service of every worker on ``as_of``; null for a null start date.
+
+    With ``ids`` (a frame with a ``worker_id`` column) only those workers are reported, and an id that
+    names no worker gets null years and a null name.
+    """
+    w = workers.select("worker_id", "full_name", "started_on")
+    if ids is not None:
+        w = ids.select("worker_id").distinct().join(w, "worker_id", "left")
+    return w.select("worker_id", "full_name", completed_years(F.col("started_on"), F.lit(as_of)).alias("years"))
 
 
 def _reached_sales(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:

@@ -234,3 +234,14 @@ def test_append_rows_checks_every_rule(spark, tmp_path):
 
 def append_rows_call(spark, store, batch, parents, mode="fail"):
     return writes.append_rows(spark, store, batch, "harvests", parents, mode, as_of=dt.date(2026, 1, 21))
+
+
+def test_lookups_for_given_ids(spark):
+    lots, harvests, _, _ = _seed(spark)
+    ids = spark.createDataFrame([(1,), (4,), (99,)], "harvest_id long")
+    got = {r.harvest_id: r.yield_per_hectare for r in ops.harvest_yield(harvests, lots, ids).collect()}
+    assert got == {1: Decimal("322.58"), 4: Decimal("343.14"), 99: Decimal("0.00")}
+    workers = spark.createDataFrame([(1, "Ana", "Capataz", dt.date(2010, 2, 1), "Activo")], SCHEMAS["workers"])
+    wids = spark.createDataFrame([(1,), (7,)], "worker_id long")
+    years = {r.worker_id: r.years for r in ops.worker_tenure(workers, dt.date(2026, 1, 21), wids).collect()}
+    assert years == {1: 15, 7: None}
