@@ -245,3 +245,34 @@ def test_lookups_for_given_ids(spark):
     wids = spark.createDataFrame([(1,), (7,)], "worker_id long")
     years = {r.worker_id: r.years for r in ops.worker_tenure(workers, dt.date(2026, 1, 21), wids).collect()}
     assert years == {1: 15, 7: None}
+
+
+def test_seed_goldens(spark):
+    lots, harvests, deliveries, sales = _seed(spark)
+    workers = spark.createDataFrame([(i, f"W{i}", "Cosechero", dt.date(2020, 1, 1), "Activo") for i in range(1, 6)],
+                                    SCHEMAS["workers"])
+    kilos = {r.lot_id: r.total_kilos for r in ops.production_by_lot(lots, harvests).collect()}
+    assert kilos == {1: 9800, 2: 7200, 3: 3500, 5: 4100}
+    ranking = [(r.worker_id, r.total_kilos, r.harvest_count) for r in ops.harvester_ranking(workers, harvests).collect()]
+    assert ranking == [(3, 16300, 3), (4, 8300, 2)]
+    assert sorted(r.sale_id for r in ops.above_average_sales(sales).collect()) == [1, 3]
+    assert [r.sale_id for r in ops.sorted_sales(sales, "amount").collect()] == [3, 1, 2, 5, 4]
+    assert [r.sale_id for r in ops.sorted_sales(sales, " DATE ").collect()] == [5, 4, 3, 2, 1]
+    assert sorted(r.sale_id for r in ops.sorted_sales(sales, None).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.sale_id for r in ops.sorted_sales(sales, "buyer").collect()) == [1, 2, 3, 4, 5]
+    equal = spark.createDataFrame([(i, None, 1, None, Decimal("5.00"), None, None) for i in range(3)], SCHEMAS["sale_records"])
+    assert ops.above_average_sales(equal).count() == 0
+
+
+def test_stage_b_season_profile(spark):
+    stage_b = [(6, 1, 3, dt.date(2025, 1, 15), 2500), (7, 2, 4, dt.date(2025, 2, 10), 3800),
+               (8, 3, 3, dt.date(2025, 3, 5), 6000), (9, 4, 4, dt.date(2025, 4, 12), 5500),
+               (10, 5, 3, dt.date(2025, 5, 20), 3200), (11, 1, 4, dt.date(2025, 6, 15), 1500),
+               (12, 2, 3, dt.date(2025, 7, 22), 1200), (13, 3, 4, dt.date(2025, 8, 10), 2800),
+               (14, 4, 3, dt.date(2025, 9, 5), 4100)]
+    h = spark.createDataFrame([(*r, None) for r in SEED_HARVESTS + stage_b], SCHEMAS["harvests"])
+    got = {(r.year, r.season): (r.harvest_count, r.total_kilos, r.in_band_count) for r in ops.season_profile(h).collect()}
+    assert got == {(2024, "peak"): (2, 9800, 0), (2024, "off_peak"): (3, 14800, 1),
+                   (2025, "peak"): (3, 14700, 1), (2025, "off_peak"): (6, 15900, 3)}
+    years = {r.year: r.total_kilos for r in ops.yearly_production(h).collect()}
+    assert years == {2024: 24600, 2025: 30600}
