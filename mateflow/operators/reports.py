@@ -199,22 +199,27 @@ def monthly_lot_calendar(lots: DataFrame, harvests: DataFrame, start: dt.date, a
             .select("lot_id", "month_start", F.coalesce("kilos", F.lit(0)).cast("bigint").alias("total_kilos")))
 
 
-def season_profile(harvests: DataFrame) -> DataFrame:
-    """Per year and season: harvests, kilos, and how many lie inside the season's kilo band."""
+def season_profile(harvests: DataFrame, peak_months: list[int] | None = None,
+                   bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Per year and season: harvests, kilos, and how many lie inside the season's kilo band.
+
+    The season rule defaults to March-May as peak with 6000-7999 kg, else 2500-3999 kg.
+    """
     h = one_per_key(harvests, "harvest_id", "harvested_on", "kilos").where(F.col("harvested_on").isNotNull())
-    s = season(F.col("harvested_on"))
-    in_band = F.col("kilos").between(band_low(s), band_high(s))
+    s = season(F.col("harvested_on"), peak_months)
+    in_band = F.col("kilos").between(band_low(s, bands), band_high(s, bands))
     return (h.groupBy(F.year("harvested_on").alias("year"), s.alias("season"))
             .agg(F.count(F.lit(1)).alias("harvest_count"), F.sum("kilos").alias("total_kilos"),
                  F.count_if(F.coalesce(in_band, F.lit(False))).alias("in_band_count")))
 
 
-def season_band_outliers(harvests: DataFrame) -> DataFrame:
+def season_band_outliers(harvests: DataFrame, peak_months: list[int] | None = None,
+                         bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Harvests whose kilos lie outside their season's band, with the side and the gap to the band."""
     h = (one_per_key(harvests, "harvest_id", "harvested_on", "kilos")
          .where(F.col("harvested_on").isNotNull() & F.col("kilos").isNotNull())
-         .withColumn("season", season(F.col("harvested_on"))))
-    lo, hi = band_low(F.col("season")), band_high(F.col("season"))
+         .withColumn("season", season(F.col("harvested_on"), peak_months)))
+    lo, hi = band_low(F.col("season"), bands), band_high(F.col("season"), bands)
     kilos = F.col("kilos").cast("bigint")
     return (h.where((kilos < lo) | (kilos > hi))
             .select("harvest_id", "harvested_on", "season", "kilos",

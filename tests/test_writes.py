@@ -276,3 +276,10 @@ def test_stage_b_season_profile(spark):
                    (2025, "peak"): (3, 14700, 1), (2025, "off_peak"): (6, 15900, 3)}
     years = {r.year: r.total_kilos for r in ops.yearly_production(h).collect()}
     assert years == {2024: 24600, 2025: 30600}
+
+
+def test_season_rule_is_a_parameter(spark):
+    h = spark.createDataFrame([(*r, None) for r in SEED_HARVESTS], SCHEMAS["harvests"])
+    got = {(r.year, r.season): r.in_band_count for r in
+           ops.season_profile(h, peak_months=[5, 6], bands={"peak": (4000, 5000), "off_peak": (0, 10000)}).collect()}
+    assert got == {(2024, "peak"): 2, (2024, "off_peak"): 1}
