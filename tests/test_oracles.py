@@ -1,5 +1,6 @@
 """Every query with a DuckDB statement of its result returns exactly those rows, on clean and odd tables."""
 
+import pandas as pd
 import pytest
 
 from mateflow.plans import reports
@@ -27,3 +28,14 @@ def test_yield_facts_grain_matches_duckdb(spark, small_dir, odd_dir, folder):
     d = small_dir if folder == "small" else odd_dir
     facts = ops.yield_facts(*[load_table(spark, d, t) for t in ["harvests", "deliveries", "sale_records", "lots"]])
     assert_same(facts.withColumn("total_amount", F.col("total_amount").cast("decimal(22,2)")), d, YIELD_FACTS_SQL)
+
+
+def test_yearly_totals_are_sums_of_monthly_totals(spark, odd_dir):
+    monthly = reports.monthly_production(spark, odd_dir).toPandas()
+    yearly = reports.yearly_production(spark, odd_dir).toPandas()
+    monthly["year"] = monthly.month.str[:4].astype("Int64")
+    sums = monthly.groupby("year", dropna=False).total_kilos.sum(min_count=1)
+    for row in yearly.itertuples():
+        key = row.year if row.year == row.year and row.year is not None else pd.NA
+        expected = sums[sums.index.isna()].iloc[0] if key is pd.NA else sums.loc[key]
+        assert row.total_kilos == expected or (pd.isna(row.total_kilos) and pd.isna(expected))
