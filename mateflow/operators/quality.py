@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mateflow.functions import canonical_role, char_length
-from mateflow.operators.common import one_per_key
+from mateflow.operators.common import one_per_key, with_known_flag
 from mateflow.sources.schemas import AMOUNT_MAX, AMOUNT_MIN, FOREIGN_KEYS, TABLE_KEYS, TEXT_BOUNDS
 
 
@@ -133,60 +133,70 @@ def over_delivered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataF
             .select("harvest_id", "kilos", "delivered_kilos", "delivery_count"))
 
 
-def _key_and_size(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key violations (rows with a null or repeated key) and the row count of a table, in one aggregation."""
-    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    bad = F.col(key).isNull() | (F.col("n") > 1)
-    return counts.agg(F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("violations"),
-                      F.sum("n").alias("rows")) \
-        .select(F.lit(table).alias("table_name"), F.lit("key").alias("check_name"), "violations", "rows")
+def _table_scorecard(name: str, df: DataFrame, tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """All checks of one table in a single pass: one row per check with its violation count and rows.
 
-
-def _bound_counts(df: DataFrame, table: str) -> DataFrame:
-    """Rows of bound_violations for one table, counted in a single pass over distinct rows."""
-    key = TABLE_KEYS[table]
-    checks = [(c, char_length(F.col(c)) > n) for t, c, n in TEXT_BOUNDS if t == table]
-    if table == "sale_records":
-        checks.append(("amount", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
-                       | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
-    rows = df.select(key, *[c for c, _ in checks]).distinct()
-    total = None
-    for _, cond in checks:
-        term = F.count_if(F.coalesce(cond, F.lit(False)))
-        total = term if total is None else total + term
-    return rows.agg(total.alias("violations")).select(F.lit(table).alias("table_name"),
-                                                      F.lit("bound").alias("check_name"), "violations")
+    Every row is flagged for every rule that applies to its table (parents are joined as distinct key
+    sets), then the table is grouped once by its key: the group sizes give the key check and the row
+    count, and each other check counts the keys with at least one flagged row, which is what the
+    individual checks return for tables whose repeated rows are copies.
+    """
+    key = TABLE_KEYS[name]
+    flags: list[tuple[str, F.Column]] = []
+    flagged = df
+    for child, fk, parent in FOREIGN_KEYS:
+        if child == name and parent in tables:
+            flagged = with_known_flag(flagged, fk, tables[parent], TABLE_KEYS[parent], f"_{fk}_ok")
+            flags.append((f"orphan:{fk}", ~F.col(f"_{fk}_ok")))
+    for t, column, bound in TEXT_BOUNDS:
+        if t == name:
+            flags.append((f"bound:{column}", char_length(F.col(column)) > bound))
+    if name == "sale_records":
+        flags.append(("bound:amount", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
+                      | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
+        audited = tables["sale_audit"].select(F.col("sale_id").alias("_audited_id")).distinct() \
+            .withColumn("_audited", F.lit(True))
+        flagged = flagged.join(audited, flagged["sale_id"] == audited["_audited_id"], "left")
+        flags.append(("unaudited:", F.col("_audited").isNull()))
+    if name == "workers":
+        flags.append(("domain:", canonical_role(F.col("role")).isNull()))
+    if name == "harvests":
+        flags.append(("future:", F.col("harvested_on") > F.lit(as_of)))
+    per_key = flagged.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"_f{i}") for i, (_, cond) in enumerate(flags)])
+    repeated = F.col(key).isNull() | (F.col("_n") > 1)
+    checks = sorted({label.split(":")[0] for label, _ in flags})
+    totals = [F.sum(F.when(repeated, F.col("_n")).otherwise(0)).alias("key"), F.sum("_n").alias("_rows")]
+    for check in checks:
+        cols = [F.col(f"_f{i}") for i, (label, _) in enumerate(flags) if label.split(":")[0] == check]
+        total = cols[0]
+        for c in cols[1:]:
+            total = total + c
+        totals.append(F.sum(total).alias(check))
+    summary = per_key.agg(*totals)
+    names = ["key", *checks]
+    pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("violations"))
+                      for c in names])
+    return summary.select(F.explode(pairs).alias("_c"), F.col("_rows").cast("bigint").alias("rows")).select(
+        F.lit(name).alias("table_name"), "_c.check_name", "_c.violations", "rows")
+
+
+# The checks the scorecard reports, per table: key everywhere, then the table's own rules.
+SCORECARD_CHECKS = ([(t, "key") for t in TABLE_KEYS]
+                    + [(t, "orphan") for t in ["harvests", "deliveries", "sale_records", "tasks", "incoming_harvests"]]
+                    + [(t, "bound") for t in ["lots", "workers", "buyers", "sale_records", "tasks"]]
+                    + [("workers", "domain"), ("harvests", "future"), ("sale_records", "unaudited")])
 
 
 def data_quality_summary(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """One scorecard: violation count and row count per table and check (0 when clean).
 
-    Each table's row count comes out of the same aggregation as its key check, and each table's bounds
-    are checked in one pass, so the scorecard reads every table a small, fixed number of times.
+    Each table is read and grouped once for all of its checks, so the scorecard costs one aggregation
+    per table plus the joins to parent keys, however many rules a table has.
     """
-    sized = _union([_key_and_size(df, name, TABLE_KEYS[name]) for name, df in tables.items()])
-    sizes = sized.select("table_name", "rows")
-    orphans = orphan_rows(tables).groupBy(F.col("child_table").alias("table_name")) \
-        .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("orphan"))
-    bounds = [_bound_counts(tables[t], t) for t in ["lots", "workers", "buyers", "sale_records", "tasks"]]
-    single = [
-        ("workers", "domain", role_domain_violations(tables["workers"])),
-        ("harvests", "future", future_harvests(tables["harvests"], as_of)),
-        ("sale_records", "unaudited", unaudited_sales(tables["sale_records"], tables["sale_audit"])),
-    ]
-    counted = [sized.select("table_name", "check_name", "violations"), orphans] + bounds + [
-        df.agg(F.count(F.lit(1)).alias("violations"))
-          .select(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"), "violations")
-        for t, c, df in single]
-    found = _union([f.select("table_name", "check_name", F.col("violations").cast("bigint")) for f in counted])
-    spark = next(iter(tables.values())).sparkSession
-    checks = ([(t, "key") for t in TABLE_KEYS]
-              + [(t, "orphan") for t in ["harvests", "deliveries", "sale_records", "tasks", "incoming_harvests"]]
-              + [(t, "bound") for t in ["lots", "workers", "buyers", "sale_records", "tasks"]]
-              + [("workers", "domain"), ("harvests", "future"), ("sale_records", "unaudited")])
-    grid = spark.createDataFrame(checks, "table_name string, check_name string")
-    return (grid.join(found, ["table_name", "check_name"], "left")
-            .join(sizes, "table_name", "left")
-            .select("table_name", "check_name",
-                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-                    F.col("rows").cast("bigint").alias("rows")))
+    cards = _union([_table_scorecard(name, df, tables, as_of) for name, df in tables.items()])
+    wanted = {(t, c) for t, c in SCORECARD_CHECKS}
+    keep = F.struct("table_name", "check_name").isin(*[F.struct(F.lit(t), F.lit(c)) for t, c in sorted(wanted)])
+    return cards.where(keep).select("table_name", "check_name",
+                                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"), "rows")
