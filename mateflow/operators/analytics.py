@@ -335,3 +335,18 @@ def resent_incoming_lines(incoming: DataFrame) -> DataFrame:
     return (incoming.join(firsts, cond, "inner")
             .where(F.col("line_id") != F.col("original_line_id"))
             .select("line_id", "original_line_id", "batch_no", "received_at"))
+
+
+def worker_task_activity(tasks: DataFrame, workers: DataFrame) -> DataFrame:
+    """Field tasks per known worker and month: tasks, distinct kinds of work and distinct lots worked.
+
+    Kinds of work are compared after trimming, lower-casing and canonical Unicode equivalence; tasks with
+    a null or unknown worker or a null date are left out; a task registered twice counts twice.
+    """
+    known = workers.select("worker_id").where(F.col("worker_id").isNotNull()).distinct()
+    return (tasks.where(F.col("worker_id").isNotNull() & F.col("done_on").isNotNull())
+            .join(known, "worker_id", "left_semi")
+            .groupBy("worker_id", month_start(F.col("done_on")).alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("task_count"),
+                 F.count_distinct(fold_description(F.col("description"))).alias("task_kinds"),
+                 F.count_distinct("lot_id").alias("lots_worked")))

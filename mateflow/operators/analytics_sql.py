@@ -219,3 +219,11 @@ WITH r AS (SELECT *, FIRST_VALUE(line_id) OVER (PARTITION BY lot_id, worker_id,
            FROM incoming_harvests)
 SELECT line_id, original_line_id, batch_no, received_at FROM r WHERE line_id <> original_line_id
 """
+
+WORKER_TASK_ACTIVITY_SQL = """
+SELECT worker_id, CAST(date_trunc('month', done_on) AS DATE) AS month_start, COUNT(*) AS task_count,
+       COUNT(DISTINCT nfc_normalize(lower(trim(description)))) AS task_kinds, COUNT(DISTINCT lot_id) AS lots_worked
+FROM tasks
+WHERE done_on IS NOT NULL AND worker_id IN (SELECT worker_id FROM workers WHERE worker_id IS NOT NULL)
+GROUP BY 1, 2
+"""

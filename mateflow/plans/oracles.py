@@ -47,6 +47,7 @@ ORACLE_SQL: dict[str, str] = {
     "payment_method_mix": A.PAYMENT_METHOD_MIX_SQL,
     "incoming_batch_summary": A.INCOMING_BATCH_SUMMARY_SQL,
     "resent_incoming_lines": A.RESENT_INCOMING_LINES_SQL,
+    "worker_task_activity": A.WORKER_TASK_ACTIVITY_SQL,
     "key_violations": Q.KEY_VIOLATIONS_SQL,
     "orphan_rows": Q.ORPHAN_ROWS_SQL,
     "bound_violations": Q.BOUND_VIOLATIONS_SQL,

@@ -181,6 +181,10 @@ def incoming_batch_summary(spark: SparkSession, tables_dir: str, as_of: dt.date
     return analytics.incoming_batch_summary(*_t(spark, tables_dir, "incoming_harvests", "lots", "workers"), as_of)
 
 
+def worker_task_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.worker_task_activity(*_t(spark, tables_dir, "tasks", "workers"))
+
+
 def resent_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.resent_incoming_lines(load_table(spark, tables_dir, "incoming_harvests"))
 
