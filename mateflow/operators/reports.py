@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mateflow.functions import (BANDS, band_high, band_low, completed_years, month_start, month_text,
-                                per_hectare, season)
+from mateflow.functions import (band_high, band_low, completed_years, month_start, month_text, per_hectare,
+                                season)
 from mateflow.operators.common import one_per_key
 
 
@@ -226,8 +226,3 @@ def season_band_outliers(harvests: DataFrame, peak_months: list[int] | None = No
             .select("harvest_id", "harvested_on", "season", "kilos",
                     F.when(kilos < lo, F.lit("below")).otherwise(F.lit("above")).alias("side"),
                     F.when(kilos < lo, lo - kilos).otherwise(kilos - hi).cast("bigint").alias("gap")))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "dt", "DataFrame", "Window", "F", "BANDS", "band_high", "band_low", "completed_years",
-    "month_start", "month_text", "per_hectare", "season", "one_per_key"}]
