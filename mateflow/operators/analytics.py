@@ -95,14 +95,21 @@ def buyer_purchase_span(sales: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def yield_by_plant_age(harvests: DataFrame, lots: DataFrame) -> DataFrame:
-    """Harvests and kilos by the age of the plantation (completed years) at harvest time."""
-    h = one_per_key(harvests, "harvest_id", "lot_id", "harvested_on", "kilos") \
-        .where(F.col("lot_id").isNotNull() & F.col("harvested_on").isNotNull())
+    """Harvests and kilos by the age of the plantation (completed years) at harvest time.
+
+    The age depends only on the lot and the harvest day, so harvests are first reduced to one row per
+    lot and day (partial aggregation absorbs a lot that holds a large share of the harvests) and only
+    those rows are joined to the lots.
+    """
+    per_day = (one_per_key(harvests, "harvest_id", "lot_id", "harvested_on", "kilos")
+               .where(F.col("lot_id").isNotNull() & F.col("harvested_on").isNotNull())
+               .groupBy("lot_id", "harvested_on")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("kilos").alias("kilos"), F.count("kilos").alias("n_kilos")))
     l = lots.select("lot_id", "planted_on").where(F.col("planted_on").isNotNull())
-    return (h.join(l, "lot_id", "inner")
+    return (per_day.join(l, "lot_id", "inner")
             .groupBy(completed_years(F.col("planted_on"), F.col("harvested_on")).alias("age_years"))
-            .agg(F.count(F.lit(1)).alias("harvest_count"), F.sum("kilos").alias("total_kilos"),
-                 F.avg("kilos").alias("avg_kilos")))
+            .agg(F.sum("n").alias("harvest_count"), F.sum("kilos").alias("total_kilos"),
+                 (F.sum("kilos").cast("double") / F.sum("n_kilos")).alias("avg_kilos")))
 
 
 def task_activity_by_lot_month(tasks: DataFrame, harvests: DataFrame) -> DataFrame:
