@@ -107,33 +107,44 @@ def register_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registered.join(accepted.select("task_id"), "task_id", "left_semi")
 
 
-def _audit_log(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame, DataFrame]:
+def _audit_log(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame, DataFrame, DataFrame]:
+    """The stored audit log and the two parts this library appends to it.
+
+    Trigger rows (``audit_sales``, a replay of the insert trigger for stored sales) and repair rows
+    (``repair_sale_audit``) are kept apart, so that a repair compares the sales with the log as stored
+    plus its own earlier repairs, whether or not the trigger was replayed in between. Log ids are unique
+    across all parts.
+    """
     store = store_for(spark, tables_dir)
     given = load_table(spark, tables_dir, "sale_audit")
-    appended = store.read("sale_audit_appended", SCHEMAS["sale_audit"])
-    return store, given, appended
+    trigger = store.read("sale_audit_trigger", SCHEMAS["sale_audit"])
+    repairs = store.read("sale_audit_repairs", SCHEMAS["sale_audit"])
+    return store, given, trigger, repairs
 
 
 def audit_sales(spark: SparkSession, tables_dir: str, actor: str | None = None,
                 at: dt.datetime | None = None) -> DataFrame:
-    """Append one audit row per stored sale (action INSERT, the actor and the time, to the second)."""
-    store, given, appended = _audit_log(spark, tables_dir)
-    after = loading.max_id((given, "log_id"), (appended, "log_id"))
+    """Append one audit row per stored sale (action INSERT, the actor and the time, to the second).
+
+    Log ids continue after every log id already stored. Returns the rows of this run.
+    """
+    store, given, trigger, repairs = _audit_log(spark, tables_dir)
+    after = loading.max_id((given, "log_id"), (trigger, "log_id"), (repairs, "log_id"))
     rows = loading.audit_rows(load_table(spark, tables_dir, "sale_records"), after, actor, at)
-    _, written = store.append(rows, "sale_audit_appended")
+    _, written = store.append(rows, "sale_audit_trigger")
     return written.select("log_id", "sale_id", "action", "actor", "logged_at")
 
 
 def repair_sale_audit(spark: SparkSession, tables_dir: str, actor: str | None = None,
                       at: dt.datetime | None = None) -> DataFrame:
     """Append audit rows for the stored sales that have none; a second run finds nothing to add."""
-    store, given, appended = _audit_log(spark, tables_dir)
+    store, given, trigger, repairs = _audit_log(spark, tables_dir)
     sales = load_table(spark, tables_dir, "sale_records")
-    logged = given.select("sale_id").unionByName(appended.select("sale_id"))
+    logged = given.select("sale_id").unionByName(repairs.select("sale_id"))
     missing = loading.unseen(sales.select("sale_id").distinct(), logged, "sale_id")
-    after = loading.max_id((given, "log_id"), (appended, "log_id"))
+    after = loading.max_id((given, "log_id"), (trigger, "log_id"), (repairs, "log_id"))
     rows = loading.audit_rows(missing, after, actor, at)
-    _, written = store.append(rows, "sale_audit_appended")
+    _, written = store.append(rows, "sale_audit_repairs")
     return written.select("log_id", "sale_id", "action", "actor", "logged_at")
 
 

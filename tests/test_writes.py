@@ -119,6 +119,14 @@ def test_audit_then_repair(spark, fresh_dir):
     assert audited.log_id.min() > max(stored_max, repaired.log_id.max() if len(repaired) else 0)
 
 
+def test_repair_does_not_depend_on_a_trigger_replay(spark, fresh_dir):
+    at = dt.datetime(2026, 1, 21, 10, 30, 15)
+    audited = writes.audit_sales(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
+    repaired = writes.repair_sale_audit(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
+    assert set(repaired.sale_id) == set(reports.unaudited_sales(spark, fresh_dir).toPandas().sale_id)
+    assert set(audited.log_id).isdisjoint(repaired.log_id)
+
+
 def test_load_sale_records(spark, fresh_dir):
     got = writes.load_sale_records(spark, fresh_dir, actor="loader@farm").toPandas()
     s = load_table(spark, fresh_dir, "sale_records").toPandas().drop_duplicates()
