@@ -291,3 +291,14 @@ def test_season_rule_is_a_parameter(spark):
     got = {(r.year, r.season): r.in_band_count for r in
            ops.season_profile(h, peak_months=[5, 6], bands={"peak": (4000, 5000), "off_peak": (0, 10000)}).collect()}
     assert got == {(2024, "peak"): 2, (2024, "off_peak"): 1}
+
+
+def test_month_calendar_edges(spark):
+    lots, harvests, _, _ = _seed(spark)
+    empty = ops.monthly_lot_calendar(lots, harvests, dt.date(2025, 1, 1), dt.date(2024, 12, 31))
+    assert empty.count() == 0 and empty.columns == ["lot_id", "month_start", "total_kilos"]
+    got = ops.monthly_lot_calendar(lots, harvests, dt.date(2024, 5, 17), dt.date(2024, 7, 2)).collect()
+    assert len(got) == 15 and sum(1 for r in got if r.total_kilos) == 4
+    assert min(r.month_start for r in got) == dt.date(2024, 5, 1)
+    by_key = {(r.lot_id, r.month_start): r.total_kilos for r in got}
+    assert by_key[(1, dt.date(2024, 5, 1))] == 9800 and by_key[(4, dt.date(2024, 6, 1))] == 0
