@@ -19,8 +19,8 @@ from mateflow.operators.ranks import exact_median_by_group
 
 def unsold_harvests(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
     """Harvests that no sale reaches through a delivery, and whether they were delivered at all."""
-    h = one_per_key(harvests, "harvest_id", "lot_id", "harvested_on", "kilos", by="harvest_id")
-    d = one_per_key(deliveries.where(F.col("harvest_id").isNotNull()), "delivery_id", "harvest_id", by="delivery_id")
+    h = one_per_key(harvests, "harvest_id", "lot_id", "harvested_on", "kilos")
+    d = one_per_key(deliveries.where(F.col("harvest_id").isNotNull()), "delivery_id", "harvest_id")
     sold_deliveries = sales.select("delivery_id").where(F.col("delivery_id").isNotNull()).distinct()
     reached = d.join(sold_deliveries, "delivery_id", "left_semi").select("harvest_id").distinct()
     delivered = d.select("harvest_id").distinct().withColumn("delivered", F.lit(True))
@@ -33,8 +33,8 @@ def unsold_harvests(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame
 def sale_lineage(sales: DataFrame, deliveries: DataFrame, harvests: DataFrame) -> DataFrame:
     """Each sale traced through its delivery and harvest; a broken link leaves the later columns null."""
     s = one_per_key(sales, "sale_id", "delivery_id", "buyer_id", "sold_on", "amount")
-    d = one_per_key(deliveries, "delivery_id", "harvest_id", "delivered_on", by="delivery_id")
-    h = one_per_key(harvests, "harvest_id", "lot_id", "worker_id", "harvested_on", by="harvest_id")
+    d = one_per_key(deliveries, "delivery_id", "harvest_id", "delivered_on")
+    h = one_per_key(harvests, "harvest_id", "lot_id", "worker_id", "harvested_on")
     return (s.join(d, "delivery_id", "left").join(h, "harvest_id", "left")
             .select("sale_id", "delivery_id", "buyer_id", "sold_on", "amount", "harvest_id", "delivered_on",
                     "lot_id", "worker_id", "harvested_on"))
@@ -155,10 +155,10 @@ def late_recorded_harvests(harvests: DataFrame, max_days: int = 30) -> DataFrame
 def harvest_to_sale_lead_time(sales: DataFrame, deliveries: DataFrame, harvests: DataFrame) -> DataFrame:
     """Average days from harvest to delivery and from delivery to sale, per harvest year."""
     s = one_per_key(sales.where(F.col("sold_on").isNotNull() & F.col("delivery_id").isNotNull()),
-                    "sale_id", "delivery_id", "sold_on", by="delivery_id")
+                    "sale_id", "delivery_id", "sold_on")
     d = one_per_key(deliveries.where(F.col("delivered_on").isNotNull() & F.col("harvest_id").isNotNull()),
-                    "delivery_id", "harvest_id", "delivered_on", by="delivery_id")
-    h = one_per_key(harvests.where(F.col("harvested_on").isNotNull()), "harvest_id", "harvested_on", by="harvest_id")
+                    "delivery_id", "harvest_id", "delivered_on")
+    h = one_per_key(harvests.where(F.col("harvested_on").isNotNull()), "harvest_id", "harvested_on")
     chains = s.join(d, "delivery_id", "inner").join(h, "harvest_id", "inner")
     return (chains.groupBy(F.year("harvested_on").alias("year"))
             .agg(F.count(F.lit(1)).alias("chain_count"),
@@ -198,8 +198,8 @@ def price_outlier_sales(sales: DataFrame, deliveries: DataFrame, factor: float =
     """
     s = one_per_key(sales.where(F.col("amount").isNotNull() & F.col("sold_on").isNotNull()
                                 & F.col("delivery_id").isNotNull()),
-                    "sale_id", "delivery_id", "sold_on", "amount", by="delivery_id")
-    d = one_per_key(deliveries.where(F.col("kilos_delivered") > 0), "delivery_id", "kilos_delivered", by="delivery_id")
+                    "sale_id", "delivery_id", "sold_on", "amount")
+    d = one_per_key(deliveries.where(F.col("kilos_delivered") > 0), "delivery_id", "kilos_delivered")
     priced = (s.join(d, "delivery_id", "inner")
               .select("sale_id", F.year("sold_on").alias("year"),
                       (F.col("amount").cast("double") / F.col("kilos_delivered")).alias("price")))
@@ -261,7 +261,7 @@ def transport_loss_by_lot(harvests: DataFrame, deliveries: DataFrame) -> DataFra
     d = (one_per_key(deliveries, "delivery_id", "harvest_id", "kilos_delivered")
          .where(F.col("harvest_id").isNotNull())
          .groupBy("harvest_id").agg(F.sum("kilos_delivered").alias("delivered")))
-    h = one_per_key(harvests, "harvest_id", "lot_id", "kilos", by="harvest_id")
+    h = one_per_key(harvests, "harvest_id", "lot_id", "kilos")
     per_lot = (h.join(d, "harvest_id", "inner")
                .groupBy("lot_id")
                .agg(F.sum("kilos").alias("harvested_kilos"), F.sum("delivered").alias("delivered_kilos")))
@@ -273,9 +273,9 @@ def transport_loss_by_lot(harvests: DataFrame, deliveries: DataFrame) -> DataFra
 
 def revenue_per_kilo_by_month(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Monthly revenue, kilos sold (each delivery once per month) and price per kilo."""
-    d = one_per_key(deliveries, "delivery_id", "kilos_delivered", by="delivery_id")
+    d = one_per_key(deliveries, "delivery_id", "kilos_delivered")
     s = (one_per_key(sales.where(F.col("sold_on").isNotNull() & F.col("delivery_id").isNotNull()),
-                     "sale_id", "delivery_id", "sold_on", "amount", by="delivery_id")
+                     "sale_id", "delivery_id", "sold_on", "amount")
          .join(d.select("delivery_id"), "delivery_id", "left_semi")
          .withColumn("month", month_text(F.col("sold_on"))))
     per_delivery = (s.groupBy("month", "delivery_id")

@@ -6,24 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_per_key(df: DataFrame, key: str, *columns: str, by: str | None = None) -> DataFrame:
+def one_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per key value, for tables whose rows repeated under one key are identical copies.
 
     Because copies are identical, the distinct rows of a projection that includes the key are exactly
     one row per key. Every kept column is then a grouping column, so Catalyst pushes filters written
     after this call below the de-duplication and into the Parquet scan, and only the requested columns
-    are shuffled. A hash shuffle on rows that contain a unique id is never skewed.
-
-    ``by`` names the column a following join uses (an id with few rows per value, never a column such
-    as a lot that can hold a large share of the rows). The de-duplication then shuffles on that column
-    alone, which still groups all copies together, and the join reuses the partitioning instead of
-    shuffling the table a second time.
+    are shuffled. The de-duplication aggregates partially in each task before its shuffle, so even an id
+    repeated an enormous number of times reaches the shuffle as one row per task.
     """
     cols = [key, *[c for c in columns if c != key]] if columns else df.columns
-    projected = df.select(*cols)
-    if by is not None:
-        projected = projected.repartition(by)
-    return projected.distinct()
+    return df.select(*cols).distinct()
 
 
 def with_known_flag(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:

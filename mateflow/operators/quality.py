@@ -127,7 +127,7 @@ def over_delivered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataF
                    .agg(F.sum("kilos_delivered").alias("delivered_kilos"),
                         F.count(F.lit(1)).alias("delivery_count"))
                    .where(F.col("delivered_kilos").isNotNull()))
-    h = one_per_key(harvests.where(F.col("kilos").isNotNull()), "harvest_id", "kilos", by="harvest_id")
+    h = one_per_key(harvests.where(F.col("kilos").isNotNull()), "harvest_id", "kilos")
     return (h.join(per_harvest, "harvest_id", "inner")
             .where(F.col("delivered_kilos") > F.col("kilos"))
             .select("harvest_id", "kilos", "delivered_kilos", "delivery_count"))

@@ -130,8 +130,8 @@ def worker_tenure(workers: DataFrame, as_of: dt.date, ids: DataFrame | None = No
 def _reached_sales(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
     """Distinct sales with the harvest they reach through their delivery (inner: only reaching sales)."""
     s = one_per_key(sales.where(F.col("delivery_id").isNotNull()), "sale_id", "delivery_id", "buyer_id", "sold_on",
-                    "amount", by="delivery_id")
-    d = one_per_key(deliveries.where(F.col("harvest_id").isNotNull()), "delivery_id", "harvest_id", by="delivery_id")
+                    "amount")
+    d = one_per_key(deliveries.where(F.col("harvest_id").isNotNull()), "delivery_id", "harvest_id")
     known = harvests.select("harvest_id").where(F.col("harvest_id").isNotNull()).distinct()
     return s.join(d, "delivery_id", "inner").join(known, "harvest_id", "left_semi")
 
@@ -149,10 +149,9 @@ def yield_facts(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame, lo
     by_buyer = "buyer_id" in grain
     reach_keys = ["harvest_id", "buyer_id"] if by_buyer else ["harvest_id"]
     per_harvest = (_reached_sales(harvests, deliveries, sales)
-                   .repartition("harvest_id")
                    .groupBy(*reach_keys)
                    .agg(F.sum("amount").alias("amount"), F.max("sold_on").alias("last_sold_on")))
-    h = one_per_key(harvests, "harvest_id", "lot_id", "worker_id", "kilos", by="harvest_id")
+    h = one_per_key(harvests, "harvest_id", "lot_id", "worker_id", "kilos")
     facts = (per_harvest.join(h, "harvest_id", "inner")
              .groupBy(*grain)
              .agg(F.max("last_sold_on").alias("processed_on"),
