@@ -203,7 +203,7 @@ def price_outlier_sales(sales: DataFrame, deliveries: DataFrame, factor: float =
     priced = (s.join(d, "delivery_id", "inner")
               .select("sale_id", F.year("sold_on").alias("year"),
                       (F.col("amount").cast("double") / F.col("kilos_delivered")).alias("price")))
-    medians = exact_median_by_group(priced, "year", "price").withColumnRenamed("median", "median_price")
+    medians = exact_median_by_group(priced, "year", "price", "sale_id").withColumnRenamed("median", "median_price")
     return (priced.join(medians, "year", "inner")
             .where((F.col("price") > F.col("median_price") * factor) | (F.col("price") < F.col("median_price") / factor))
             .select("sale_id", "year", "price", "median_price",

@@ -50,15 +50,17 @@ def assign_ids(df: DataFrame, order: list[str | Column], id_col: str, after: int
     return ordered_positions(df, order, id_col, start=base + 1)
 
 
-def exact_median_by_group(df: DataFrame, group: str, value: str) -> DataFrame:
+def exact_median_by_group(df: DataFrame, group: str, value: str, tiebreak: str | None = None) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count).
 
-    Values are ranked globally in (group, value) order; per group only the first position and the count
-    are aggregated, and the one or two middle rows are fetched by position. No group is ever gathered in
-    one task, however large it is.
+    Values are ranked globally in (group, value, tiebreak) order; per group only the first position and
+    the count are aggregated, and the one or two middle rows are fetched by position. ``tiebreak`` should
+    be a unique column (an id): it makes the order total, so the range partitioner can split even a value
+    repeated a very large number of times. No group is ever gathered in one task, however large it is.
     """
-    ranked = ordered_positions(df.select(group, value).where(F.col(value).isNotNull()),
-                               [F.col(group).asc_nulls_first(), F.col(value).asc()], "_pos")
+    cols = [group, value] + ([tiebreak] if tiebreak else [])
+    order = [F.col(group).asc_nulls_first(), F.col(value).asc()] + ([F.col(tiebreak).asc()] if tiebreak else [])
+    ranked = ordered_positions(df.select(*cols).where(F.col(value).isNotNull()), order, "_pos")
     stats = ranked.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     middle = stats.select(group, F.explode(F.array_distinct(F.array(
         F.col("_start") + F.floor((F.col("_n") - 1) / 2).cast("bigint"),

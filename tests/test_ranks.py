@@ -39,7 +39,9 @@ def test_positions_start_where_asked(spark):
 def test_exact_median_matches_numpy(spark):
     df, pdf = _rows(spark, n=3001)
     extra = spark.createDataFrame([(99999, 77, 1.0), (99998, 77, 4.0), (99997, 78, None)], "id long, g long, v double")
-    got = {r.g: r.median for r in exact_median_by_group(df.unionByName(extra), "g", "v").collect()}
+    got = {r.g: r.median for r in exact_median_by_group(df.unionByName(extra), "g", "v", "id").collect()}
+    untied = {r.g: r.median for r in exact_median_by_group(df.unionByName(extra), "g", "v").collect()}
+    assert untied == got
     expected = pdf.groupby("g").v.median().to_dict()
     expected[77] = 2.5
     assert set(got) == set(expected)
