@@ -21,7 +21,7 @@ from mateflow.sources.schemas import AMOUNT_MAX, AMOUNT_MIN
 MODES = ("quarantine", "fail")
 
 
-def _check_mode(mode: str) -> None:
+def check_mode(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 

@@ -81,7 +81,7 @@ def migrate_worker_roles(spark: SparkSession, tables_dir: str, mode: str = "quar
 
     In ``"fail"`` mode nothing is written when any worker is rejected, and a ValueError says how many.
     """
-    loading._check_mode(mode)
+    loading.check_mode(mode)
     workers = load_table(spark, tables_dir, "workers")
     store = store_for(spark, tables_dir)
     rejected = loading.worker_rejections(workers)
@@ -180,7 +180,7 @@ def load_incoming_harvests(spark: SparkSession, tables_dir: str, as_of: dt.date
     already loaded by an earlier run keep their ids and are not appended again. In ``"fail"`` mode a
     batch with any rejected line appends nothing and returns no rows.
     """
-    loading._check_mode(mode)
+    loading.check_mode(mode)
     incoming, lots, workers, harvests = _t(spark, tables_dir, "incoming_harvests", "lots", "workers", "harvests")
     store = store_for(spark, tables_dir)
     rejected = loading.incoming_rejections(incoming, lots, workers, as_of)
@@ -207,7 +207,7 @@ def append_rows(spark: SparkSession, store: TableStore, batch: DataFrame, table:
     rule and a ValueError is raised; with ``"quarantine"`` the good rows are appended and the rejected
     ones written to ``<table>_quarantine`` with their reasons. Returns the rows appended by this call.
     """
-    loading._check_mode(on_violation)
+    loading.check_mode(on_violation)
     schema = SCHEMAS[table]
     for field in schema.fields:
         if field.name not in batch.columns:
