@@ -9,6 +9,7 @@ from mateflow.sources import SCHEMAS
 
 
 def _tables(spark):
+    # Lots, workers and harvests made up for the test; the names are invented.
     lots = spark.createDataFrame([(1, "Lote Norte", Decimal("2.00"), "Misiones", None),
                                   (2, "x" * 31, Decimal("1.00"), None, None)], SCHEMAS["lots"])
     workers = spark.createDataFrame([(3, "Ana", "Cosechero", None, "Activo")], SCHEMAS["workers"])

@@ -104,6 +104,7 @@ def test_role_matching_ignores_case_accents_and_spaces(spark):
 
 
 def test_audit_then_repair(spark, fresh_dir):
+    # "loader@farm" is a made-up account name for the test.
     at = dt.datetime(2026, 1, 21, 10, 30, 15, 999000)
     stored_max = load_table(spark, fresh_dir, "sale_audit").agg(F.max("log_id")).first()[0]
     repaired = writes.repair_sale_audit(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
@@ -167,6 +168,7 @@ SEED_HARVESTS = [(1, 1, 3, dt.date(2024, 5, 10), 5000), (2, 1, 4, dt.date(2024,
 
 
 def _seed(spark):
+    # The farm's sample rows; lot names, places and payment text are made up for the test.
     lots = spark.createDataFrame([(i, f"Lote {i}", Decimal(h), "Misiones", dt.date(2010, 1, 1)) for i, h in
                                   enumerate(["15.50", "20.00", "10.20", "35.00", "12.00"], start=1)], SCHEMAS["lots"])
     harvests = spark.createDataFrame([(*r, None) for r in SEED_HARVESTS], SCHEMAS["harvests"])
@@ -219,6 +221,7 @@ def test_tenure_edge_cases(spark):
 
 def test_append_rows_checks_every_rule(spark, tmp_path):
     from mateflow.sources import TableStore
+    # Lots, workers and harvests made up for the test; the names are invented.
     store = TableStore(spark, str(tmp_path / "store"))
     lots = spark.createDataFrame([(1, "Lote 1", Decimal("3.00"), "Misiones", None)], SCHEMAS["lots"])
     workers = spark.createDataFrame([(3, "Ana", "Cosechero", None, "Activo")], SCHEMAS["workers"])
