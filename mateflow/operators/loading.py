@@ -138,7 +138,8 @@ def worker_rejections(workers: DataFrame) -> DataFrame:
 
 def logged_at(at: dt.datetime | None) -> Column:
     """The audit time: ``at`` (or the current local time) truncated to whole seconds, without zone."""
-    ts = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    # A wall-clock time without zone: built from its text, so no session or process time zone applies.
+    ts = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") if at is not None else F.localtimestamp()
     return F.date_trunc("second", ts).cast("timestamp_ntz")
 
 

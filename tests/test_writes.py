@@ -305,3 +305,17 @@ def test_month_calendar_edges(spark):
     assert min(r.month_start for r in got) == dt.date(2024, 5, 1)
     by_key = {(r.lot_id, r.month_start): r.total_kilos for r in got}
     assert by_key[(1, dt.date(2024, 5, 1))] == 9800 and by_key[(4, dt.date(2024, 6, 1))] == 0
+
+
+def test_audit_time_ignores_the_session_time_zone(spark):
+    from mateflow.operators import loading
+    at = dt.datetime(2026, 1, 21, 10, 30, 15, 999000)
+    ids = spark.createDataFrame([(1,), (2,)], "sale_id long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+        rows = loading.audit_rows(ids, 0, "loader@farm", at).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r.logged_at for r in rows} == {dt.datetime(2026, 1, 21, 10, 30, 15)}
+    assert sorted(r.log_id for r in rows) == [1, 2]
