@@ -24,8 +24,10 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            returns_frame = returns == "DataFrame" or getattr(returns, "__name__", "") == "DataFrame"
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and returns_frame:
                 found[name] = fn
     return found
 

@@ -13,6 +13,7 @@ def test_every_kind_of_job_is_available():
     for name in ("production_by_lot", "data_quality_summary", "load_incoming_harvests", "run_monthly_production"):
         assert name in jobs
     assert len(jobs) >= 80
+    assert "store_for" not in jobs
 
 
 def test_runs_a_job_to_parquet(small_dir):
