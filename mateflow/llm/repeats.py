@@ -257,7 +257,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     anchors = texts.mapInArrow(_anchor_rows, "gram bigint, doc_id bigint, place int")
     repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
                 .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    around = (texts.join(repeated, "doc_id").join(copies, "doc_id", "left_anti")
+    # Left joins here and below, so that the texts are dealt out by id once, for both.
+    around = (texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left_anti")
               .mapInArrow(_surroundings, "doc_id bigint, place int, back int, around binary"))
     ranges = (around.repartition(F.expr(f"substring(around, back + 1, {GRAM})"))
               .mapInArrow(_repeated_ranges, "doc_id bigint, begin int, end int")
