@@ -139,39 +139,33 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``similarity``; words ignore case and punctuation. A document of fewer words is one shingle. Null texts
     and texts without words are each a class of their own. Every row gives one row, repeated rows too.
 
-    In a band's bucket, all documents are first compared with one of them. Only where that leaves several
-    classes in a bucket are the documents outside its largest class compared with the others. So a large
-    group of copies costs one comparison for each member, and still no pair of candidates from different
-    classes is left out.
+    All documents of a band's bucket are compared with one of them, its most central text: the one that meets
+    the most others over all bands. Edited copies are nearest to the text that they were made from, and two
+    documents share several buckets, so links hardly ever depend on a single comparison, and a large group of
+    copies costs each member only a few.
     """
     texts = _texts(docs)
     found = _stored(texts.select("doc_id", "node", shingles(F.col("words")).alias("shingles"))
                     .mapInArrow(_band_rows, "doc_id bigint, node bigint, bands array<bigint>"), "bands")
     first = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     buckets = (found.join(first, ["node", "doc_id"]).select("node", F.explode("bands").alias("band")).distinct())
-    heads = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = _stored(buckets.join(heads.select("band", "a"), "band").select("band", "node", "a"), "buckets")
-
-    pairs = shared.where("node != a").select("a", F.col("node").alias("b")).distinct()
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = _stored(buckets.join(sizes, "band"), "buckets")
+    # The text that others were copied from shares the most and the largest buckets with them.
+    central = shared.groupBy("node").agg(F.struct(F.sum("n").alias("met"), "node").alias("centrality"))
+    shared = _stored(shared.join(central, "node").select("band", "node", "centrality"), "buckets")
+    heads = shared.groupBy("band").agg(F.max("centrality").alias("head"))
+    first_pairs = shared.join(heads.select("band", F.col("head.node").alias("head")), "band").where("node != head")
+
+    pairs = first_pairs.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     involved = shared.select("node").distinct().join(first, "node")
-    sets = _stored(texts.join(involved, ["node", "doc_id"]).select(
-        "node", F.array_distinct(shingles(F.col("words"), F.hash)).alias("shingles")).dropDuplicates(["node"]), "shingles")
-    links = _stored(verified(pairs, sets, similarity), "links")
-    labels = components(links)
+    sets = _stored(_texts(docs.select("doc_id", "text").join(involved.select("doc_id").distinct(), "doc_id"))
+                   .join(involved, ["node", "doc_id"])
+                   .select("node", F.array_distinct(shingles(F.col("words"), F.hash)).alias("shingles"))
+                   .dropDuplicates(["node"]), "shingles")
+    labels = components(verified(pairs, sets, similarity))
 
     label = F.coalesce("label", "node")
-    members = shared.join(labels, "node", "left").select("band", "node", label.alias("label"))
-    sizes = members.groupBy("band", "label").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("classes"))
-    mixed = members.join(largest.where("classes > 1").select("band", F.col("main.label").alias("main")), "band")
-    outside = mixed.where("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    rest = (outside.join(mixed, "band").where("x_label != label")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = _stored(verified(rest, sets, similarity), "links")
-    if not more.isEmpty():
-        labels = components(links.union(more))
-
     by_label = found.select("doc_id", "node").join(labels, "node", "left").select("doc_id", label.alias("label")).distinct()
     smallest = by_label.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     classes = by_label.join(smallest, "label").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
