@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from mateflow.session import checkpoint_root
 
-#: Runs of digits, lower-case ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: a word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: A side of a join is broadcast up to this many small rows (some tens of MB); larger sides are shuffled.
 MAX_BROADCAST_ROWS = 500_000
@@ -23,7 +23,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """All words of a text in order; null has none."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(f"({WORD})"), F.lit(1))
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def word_grams(words: Column, n: int) -> Column:
