@@ -218,6 +218,24 @@ def worker_lot_kilos(harvests: DataFrame) -> DataFrame:
                  F.min("harvested_on").alias("first_on"), F.max("harvested_on").alias("last_on")))
 
 
+def sale_entries_by_account(audit: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales first logged, repeated log entries and money entered, per account and month of the log entry.
+
+    A sale belongs to its earliest log row; its other log rows are repeats. The earliest row is found by
+    aggregation, so a sale logged a great many times is never gathered in one task.
+    """
+    first = audit.groupBy("sale_id").agg(F.min(F.struct("logged_at", "log_id")).alias("first"), F.count("*").alias("n"),
+                                         F.min_by("actor", F.struct("logged_at", "log_id")).alias("actor"))
+    money = one_per_key(sales, "sale_id", "amount")
+    own = (first.join(money, "sale_id", "left")
+           .groupBy("actor", month_text(F.col("first.logged_at")).alias("month"))
+           .agg(F.count("*").alias("sale_count"), F.sum("amount").cast("decimal(22,2)").alias("total_amount")))
+    rows = audit.groupBy("actor", month_text(F.col("logged_at")).alias("month")).agg(F.count("*").alias("row_count"))
+    return rows.join(own, ["actor", "month"], "left").select(
+        "actor", "month", F.coalesce("sale_count", F.lit(0)).cast("bigint").alias("sale_count"),
+        (F.col("row_count") - F.coalesce("sale_count", F.lit(0))).cast("bigint").alias("repeat_count"), "total_amount")
+
+
 def idle_lots(lots: DataFrame, harvests: DataFrame, as_of: dt.date) -> DataFrame:
     """Lots with no harvest in the twelve calendar months up to ``as_of``, with their last harvest day."""
     window_start = F.add_months(F.lit(as_of), -12)
@@ -276,7 +294,6 @@ def revenue_per_kilo_by_month(sales: DataFrame, deliveries: DataFrame) -> DataFr
     d = one_per_key(deliveries, "delivery_id", "kilos_delivered")
     s = (one_per_key(sales.where(F.col("sold_on").isNotNull() & F.col("delivery_id").isNotNull()),
                      "sale_id", "delivery_id", "sold_on", "amount")
-         .join(d.select("delivery_id"), "delivery_id", "left_semi")
          .withColumn("month", month_text(F.col("sold_on"))))
     per_delivery = (s.groupBy("month", "delivery_id")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))

@@ -178,7 +178,7 @@ def _table_scorecard(name: str, df: DataFrame, tables: dict[str, DataFrame], as_
     names = ["key", *checks]
     pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("violations"))
                       for c in names])
-    return summary.select(F.explode(pairs).alias("_c"), F.col("_rows").cast("bigint").alias("rows")).select(
+    return summary.select(F.explode(pairs).alias("_c"), F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows")).select(
         F.lit(name).alias("table_name"), "_c.check_name", "_c.violations", "rows")
 
 

@@ -127,13 +127,12 @@ def worker_tenure(workers: DataFrame, as_of: dt.date, ids: DataFrame | None = No
     return w.select("worker_id", "full_name", completed_years(F.col("started_on"), F.lit(as_of)).alias("years"))
 
 
-def _reached_sales(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
-    """Distinct sales with the harvest they reach through their delivery (inner: only reaching sales)."""
+def _reached_sales(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
+    """Distinct sales with the harvest that their delivery names, whether or not that harvest is stored."""
     s = one_per_key(sales.where(F.col("delivery_id").isNotNull()), "sale_id", "delivery_id", "buyer_id", "sold_on",
                     "amount")
     d = one_per_key(deliveries.where(F.col("harvest_id").isNotNull()), "delivery_id", "harvest_id")
-    known = harvests.select("harvest_id").where(F.col("harvest_id").isNotNull()).distinct()
-    return s.join(d, "delivery_id", "inner").join(known, "harvest_id", "left_semi")
+    return s.join(d, "delivery_id", "inner")
 
 
 def yield_facts(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame, lots: DataFrame,
@@ -148,7 +147,7 @@ def yield_facts(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame, lo
         raise ValueError("the grain must include lot_id: the yield is per hectare of a lot")
     by_buyer = "buyer_id" in grain
     reach_keys = ["harvest_id", "buyer_id"] if by_buyer else ["harvest_id"]
-    per_harvest = (_reached_sales(harvests, deliveries, sales)
+    per_harvest = (_reached_sales(deliveries, sales)
                    .groupBy(*reach_keys)
                    .agg(F.sum("amount").alias("amount"), F.max("sold_on").alias("last_sold_on")))
     h = one_per_key(harvests, "harvest_id", "lot_id", "worker_id", "kilos")
@@ -170,6 +169,13 @@ def yield_facts_by_lot(harvests: DataFrame, deliveries: DataFrame, sales: DataFr
                 "yield_per_hectare")
 
 
+def yield_facts_by_lot_and_buyer(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame,
+                                 lots: DataFrame) -> DataFrame:
+    """The yield facts per lot and buyer; a harvest sold to two buyers counts under both."""
+    facts = yield_facts(harvests, deliveries, sales, lots, grain=("lot_id", "buyer_id"))
+    return facts.withColumn("total_amount", F.col("total_amount").cast("decimal(22,2)"))
+
+
 def _month_series(start: dt.date, as_of: dt.date) -> tuple[dt.date, dt.date] | None:
     first = start.replace(day=1)
     last = as_of.replace(day=1)

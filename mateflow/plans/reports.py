@@ -78,6 +78,33 @@ def yield_facts_by_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yield_facts_by_lot(*_t(spark, tables_dir, "harvests", "deliveries", "sale_records", "lots"))
 
 
+def yield_facts_by_lot_and_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.yield_facts_by_lot_and_buyer(*_t(spark, tables_dir, "harvests", "deliveries", "sale_records", "lots"))
+
+
+def sales_unsorted(spark: SparkSession, tables_dir: str, field: str | None = None) -> DataFrame:
+    return reports.sorted_sales(load_table(spark, tables_dir, "sale_records"), field)
+
+
+def harvest_yield_for_ids(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Yields of the harvests that ``ids`` lists, by default those that deliveries name."""
+    if ids is None:
+        ids = load_table(spark, tables_dir, "deliveries").where("harvest_id is not null")
+    return reports.harvest_yield(*_t(spark, tables_dir, "harvests", "lots"), ids=ids)
+
+
+def worker_tenure_for_ids(spark: SparkSession, tables_dir: str, as_of: dt.date = RECORDS_DATE,
+                          ids: DataFrame | None = None) -> DataFrame:
+    """Years of service of the workers that ``ids`` lists, by default those that tasks name."""
+    if ids is None:
+        ids = load_table(spark, tables_dir, "tasks").where("worker_id is not null")
+    return reports.worker_tenure(load_table(spark, tables_dir, "workers"), as_of, ids)
+
+
+def sale_entries_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sale_entries_by_account(*_t(spark, tables_dir, "sale_audit", "sale_records"))
+
+
 def monthly_lot_calendar(spark: SparkSession, tables_dir: str, start: dt.date = RECORDS_START,
                          as_of: dt.date = RECORDS_DATE) -> DataFrame:
     return reports.monthly_lot_calendar(*_t(spark, tables_dir, "lots", "harvests"), start, as_of)
@@ -268,8 +295,9 @@ def smoothed_monthly_kilos(spark: SparkSession, tables_dir: str, start: dt.date
     return models.smoothed_monthly_kilos(*_t(spark, tables_dir, "lots", "harvests"), start, as_of, alpha)
 
 
-def monthly_kilos_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = RECORDS_DATE) -> DataFrame:
-    return models.monthly_kilos_forecast(*_t(spark, tables_dir, "lots", "harvests"), as_of)
+def monthly_kilos_forecast(spark: SparkSession, tables_dir: str, start: dt.date = RECORDS_START,
+                           as_of: dt.date = RECORDS_DATE) -> DataFrame:
+    return models.monthly_kilos_forecast(*_t(spark, tables_dir, "lots", "harvests"), start, as_of)
 
 
 def harvest_kilos_model(spark: SparkSession, tables_dir: str) -> DataFrame:

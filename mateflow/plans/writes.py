@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mateflow.functions import bounded_decimal
 from mateflow.operators import loading, reports
 from mateflow.operators.ranks import assign_ids
 from mateflow.plans.reports import RECORDS_DATE
@@ -21,14 +20,15 @@ from mateflow.session import checkpoint_root, source_tag
 from mateflow.sources import SCHEMAS, TableStore, load_table
 
 # Bump when the layout of a stored table changes, so that old outputs are not mixed with new ones.
-STORE_VERSION = 1
+STORE_VERSION = 2
 # Catalog schema that holds the published standing reports.
 REPORTS_SCHEMA = "farm_reports"
 
 
-def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
-    """The store of tables derived from the farm tables in ``tables_dir``."""
-    return TableStore(spark, f"{checkpoint_root(spark)}/mateflow_store/v{STORE_VERSION}/{source_tag(tables_dir)}")
+def store_for(spark: SparkSession, tables_dir: str, job: str | None = None) -> TableStore:
+    """The store of tables derived from the farm tables in ``tables_dir``, or the part that one job keeps to itself."""
+    root = f"{checkpoint_root(spark)}/mateflow_store/v{STORE_VERSION}/{source_tag(tables_dir)}"
+    return TableStore(spark, f"{root}/{job}" if job else root)
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -47,7 +47,7 @@ def build_yield_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = assign_ids(facts, [F.col(c).asc_nulls_first() for c in ("lot_id", "buyer_id", "worker_id")], "fact_id")
     typed = keyed.select("fact_id", "lot_id", "buyer_id", "worker_id", "processed_on",
                          F.col("total_kilos").cast("bigint"),
-                         bounded_decimal(F.col("total_amount"), 15, 2).alias("total_amount"),
+                         F.col("total_amount").cast("decimal(22,2)").alias("total_amount"),
                          "yield_per_hectare")
     return store_for(spark, tables_dir).replace(typed, "yield_facts")
 
@@ -107,44 +107,36 @@ def register_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registered.join(accepted.select("task_id"), "task_id", "left_semi")
 
 
-def _audit_log(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame, DataFrame, DataFrame]:
-    """The stored audit log and the two parts this library appends to it.
-
-    Trigger rows (``audit_sales``, a replay of the insert trigger for stored sales) and repair rows
-    (``repair_sale_audit``) are kept apart, so that a repair compares the sales with the log as stored
-    plus its own earlier repairs, whether or not the trigger was replayed in between. Log ids are unique
-    across all parts.
-    """
-    store = store_for(spark, tables_dir)
-    given = load_table(spark, tables_dir, "sale_audit")
-    trigger = store.read("sale_audit_trigger", SCHEMAS["sale_audit"])
-    repairs = store.read("sale_audit_repairs", SCHEMAS["sale_audit"])
-    return store, given, trigger, repairs
+def _audit_log(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """The whole audit log: the rows that came with the tables and those appended to ``store``."""
+    return load_table(spark, tables_dir, "sale_audit").unionByName(store.read("sale_audit", SCHEMAS["sale_audit"]))
 
 
 def audit_sales(spark: SparkSession, tables_dir: str, actor: str | None = None,
-                at: dt.datetime | None = None) -> DataFrame:
+                at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
     """Append one audit row per stored sale (action INSERT, the actor and the time, to the second).
 
-    Log ids continue after every log id already stored. Returns the rows of this run.
+    Log ids continue after every log id already stored. Jobs that are given the same ``store`` share one
+    audit log; by default this job keeps its own. Returns the rows of this run.
     """
-    store, given, trigger, repairs = _audit_log(spark, tables_dir)
-    after = loading.max_id((given, "log_id"), (trigger, "log_id"), (repairs, "log_id"))
+    store = store or store_for(spark, tables_dir, "audit_sales")
+    after = loading.max_id((_audit_log(spark, tables_dir, store), "log_id"))
     rows = loading.audit_rows(load_table(spark, tables_dir, "sale_records"), after, actor, at)
-    _, written = store.append(rows, "sale_audit_trigger")
+    _, written = store.append(rows, "sale_audit")
     return written.select("log_id", "sale_id", "action", "actor", "logged_at")
 
 
 def repair_sale_audit(spark: SparkSession, tables_dir: str, actor: str | None = None,
-                      at: dt.datetime | None = None) -> DataFrame:
-    """Append audit rows for the stored sales that have none; a second run finds nothing to add."""
-    store, given, trigger, repairs = _audit_log(spark, tables_dir)
-    sales = load_table(spark, tables_dir, "sale_records")
-    logged = given.select("sale_id").unionByName(repairs.select("sale_id"))
-    missing = loading.unseen(sales.select("sale_id").distinct(), logged, "sale_id")
-    after = loading.max_id((given, "log_id"), (trigger, "log_id"), (repairs, "log_id"))
-    rows = loading.audit_rows(missing, after, actor, at)
-    _, written = store.append(rows, "sale_audit_repairs")
+                      at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
+    """Append audit rows for the stored sales that have none; a second run finds nothing to add.
+
+    A sale counts as logged wherever its row came from: the tables, an audit or an earlier repair.
+    """
+    store = store or store_for(spark, tables_dir, "repair_sale_audit")
+    log = _audit_log(spark, tables_dir, store)
+    sales = load_table(spark, tables_dir, "sale_records").select("sale_id").distinct()
+    rows = loading.audit_rows(loading.unseen(sales, log, "sale_id"), loading.max_id((log, "log_id")), actor, at)
+    _, written = store.append(rows, "sale_audit")
     return written.select("log_id", "sale_id", "action", "actor", "logged_at")
 
 

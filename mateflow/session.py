@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
@@ -42,12 +43,14 @@ def build_session(master: str | None = None, app_name: str = "mateflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: the cluster's ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session), fall back to a stable folder inside the session's
-    warehouse (on a cluster, shared storage as well). Unless a checkpoint folder is already registered,
-    the root is registered for ``checkpoint()``.
+    When the setting is absent in a local session, fall back to a stable folder inside its warehouse. On a
+    cluster the setting is required, since the warehouse may be a folder of one machine. Unless a checkpoint
+    folder is already registered, the root is registered for ``checkpoint()``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_mateflow_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -39,7 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
                      ("amount", T.DecimalType(10, 2)), ("payment_method", _S), ("recorded_at", _TS)),
     "yield_facts": _struct(("fact_id", _L), ("lot_id", _L), ("buyer_id", _L), ("worker_id", _L),
                            ("processed_on", _D), ("total_kilos", _L),
-                           ("total_amount", T.DecimalType(15, 2)),
+                           ("total_amount", T.DecimalType(22, 2)),
                            ("yield_per_hectare", T.DecimalType(10, 2))),
     "harvest_loads": _struct(("harvest_id", _L), ("line_id", _L), ("lot_id", _L), ("worker_id", _L),
                              ("harvested_on", _D), ("kilos", _I), ("recorded_at", _TS)),

@@ -45,10 +45,29 @@ def test_smoothing_follows_the_recurrence(spark, small_dir):
 
 def test_forecast_covers_twelve_months_per_lot(spark, small_dir):
     got = reports.monthly_kilos_forecast(spark, small_dir).toPandas()
-    lots = load_table(spark, small_dir, "lots").count()
-    assert len(got) == 12 * lots
+    assert len(got) == 12 * load_table(spark, small_dir, "lots").count()
     assert got.month_start.min() == dt.date(2026, 2, 1) and got.month_start.max() == dt.date(2027, 1, 1)
-    assert (got.forecast_kilos >= 0).all() or got.forecast_kilos.isna().sum() == 0
+    assert got.forecast_kilos.notna().all() and (got.forecast_kilos >= 0).all()
+
+
+def test_one_mistyped_weight_hardly_moves_the_forecast(spark, small_dir):
+    lots, harvests = load_table(spark, small_dir, "lots"), load_table(spark, small_dir, "harvests")
+    typo = spark.sql("SELECT -1L harvest_id, 1L lot_id, 1L worker_id, DATE'2025-07-01' harvested_on, 2000000000 kilos, "
+                     "TIMESTAMP_NTZ'2025-07-01 00:00:00' recorded_at")
+    before, after = (models.monthly_kilos_forecast(lots, h, dt.date(2016, 1, 1), dt.date(2026, 1, 21))
+                     .where("lot_id = 1").toPandas().set_index("month_start").forecast_kilos
+                     for h in (harvests, harvests.unionByName(typo)))
+    assert (abs(after / before - 1) < 0.5).all()
+
+
+def test_forecast_of_a_known_year_beats_repeating_the_last_one(spark, medium_dir):
+    lots, harvests = load_table(spark, medium_dir, "lots"), load_table(spark, medium_dir, "harvests")
+    forecast = models.monthly_kilos_forecast(lots, harvests, dt.date(2016, 1, 1), dt.date(2024, 12, 15)).toPandas()
+    calendar = reports.monthly_lot_calendar(spark, medium_dir).toPandas()
+    actual = calendar.set_index(["lot_id", "month_start"]).total_kilos
+    both = [(abs(f.forecast_kilos - actual[f.lot_id, f.month_start]),
+             abs(actual[f.lot_id, f.month_start.replace(year=2024)] - actual[f.lot_id, f.month_start])) for f in forecast.itertuples()]
+    assert np.median([b[0] for b in both]) < np.median([b[1] for b in both])
 
 
 def test_kilos_model_beats_the_global_median_on_held_out_harvests(spark, medium_dir):
@@ -73,13 +92,3 @@ def test_kilos_model_flags_absurd_entries(spark, odd_dir):
     huge = got[got.kilos > 1_000_000]
     assert len(huge) == 0 or huge.suspicious.all()
     assert got.suspicious.mean() < 0.5
-
-
-def test_smoothing_fold_agrees_with_closed_form(spark, small_dir):
-    from mateflow.operators.models import _smoothed_by_fold
-    cal = reports.monthly_lot_calendar(spark, small_dir)
-    folded = _smoothed_by_fold(cal, 0.3).toPandas().sort_values(["lot_id", "month_start"])
-    closed = reports.smoothed_monthly_kilos(spark, small_dir, alpha=0.3).toPandas().sort_values(["lot_id", "month_start"])
-    assert np.allclose(folded.smoothed.to_numpy(), closed.smoothed.to_numpy(), rtol=1e-9)
-    flat = reports.smoothed_monthly_kilos(spark, small_dir, alpha=1.0).toPandas()
-    assert (flat.smoothed == flat.total_kilos).all()

@@ -117,15 +117,14 @@ def test_audit_then_repair(spark, fresh_dir):
     audited = writes.audit_sales(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
     sales = load_table(spark, fresh_dir, "sale_records").toPandas()
     assert sorted(audited.sale_id) == sorted(sales.sale_id.unique())
-    assert audited.log_id.min() > max(stored_max, repaired.log_id.max() if len(repaired) else 0)
+    assert audited.log_id.min() > stored_max
 
 
-def test_repair_does_not_depend_on_a_trigger_replay(spark, fresh_dir):
-    at = dt.datetime(2026, 1, 21, 10, 30, 15)
-    audited = writes.audit_sales(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
-    repaired = writes.repair_sale_audit(spark, fresh_dir, actor="loader@farm", at=at).toPandas()
-    assert set(repaired.sale_id) == set(reports.unaudited_sales(spark, fresh_dir).toPandas().sale_id)
-    assert set(audited.log_id).isdisjoint(repaired.log_id)
+def test_a_repair_after_an_audit_adds_nothing(spark, fresh_dir):
+    store = writes.store_for(spark, fresh_dir, "shared_log")
+    audited = writes.audit_sales(spark, fresh_dir, actor="loader@farm", store=store)
+    assert audited.count() == load_table(spark, fresh_dir, "sale_records").select("sale_id").distinct().count()
+    assert writes.repair_sale_audit(spark, fresh_dir, actor="loader@farm", store=store).count() == 0
 
 
 def test_load_sale_records(spark, fresh_dir):
