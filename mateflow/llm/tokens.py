@@ -49,7 +49,7 @@ class WordEncoder:
     several times faster than encoding whole texts.
     """
 
-    def __init__(self, tokenizer, end_id: int, remember: int = 300_000):
+    def __init__(self, tokenizer, end_id: int, remember: int = 600_000):
         self.tokenizer, self.end_id, self.remember = tokenizer, end_id, remember
         self.known: dict[str, bytes] = {}
 
