@@ -42,24 +42,28 @@ PARQUET_LAYOUT = {
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of up to ``remember`` distinct words.
+    """Encodes texts word by word and remembers the ids of about ``remember`` distinct words, those used last.
 
     For vocabularies that ignore case and drop white space: a text's ids are then those of its space-separated words in
     order. Natural text repeats its words, so most of them are looked up instead of encoded, which is
     several times faster than encoding whole texts.
     """
 
-    def __init__(self, tokenizer, end_id: int, remember: int = 600_000):
+    def __init__(self, tokenizer, end_id: int, remember: int = 500_000):
         self.tokenizer, self.end_id, self.remember = tokenizer, end_id, remember
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # forgotten, except for words that come up again, once ``recent`` is full
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, words
+        if len(self.recent) > self.remember // 2:
+            self.recent, self.older = {}, self.recent
+        for w in words:
+            if w in self.older:
+                self.recent[w] = self.older.pop(w)
+        new = [w for w in words if w not in self.recent]
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[w] = array("i", e.ids).tobytes()
-        return [self.known[w] for w in words]
+            self.recent[w] = array("i", e.ids).tobytes()
+        return [self.recent[w] for w in words]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text begins in it (one more entry for the end)."""
