@@ -9,15 +9,17 @@ acts on it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mateflow.functions import canonical_role
 from mateflow.operators import loading, reports
 from mateflow.operators.ranks import assign_ids
 from mateflow.plans.reports import RECORDS_DATE
 from mateflow.session import checkpoint_root, source_tag
-from mateflow.sources import SCHEMAS, TableStore, load_table
+from mateflow.sources import SCHEMAS, TABLE_KEYS, TableStore, load_table
 
 # Bump when the layout of a stored table changes, so that old outputs are not mixed with new ones.
 STORE_VERSION = 2
@@ -194,26 +196,65 @@ def append_rows(spark: SparkSession, store: TableStore, batch: DataFrame, table:
                 as_of: dt.date | None = None) -> DataFrame:
     """Append a batch to a stored table after checking every declared rule of that table.
 
-    Columns missing from the batch are null, as in an INSERT that names fewer columns. With
+    Columns missing from the batch are null, as in an INSERT that names fewer columns. A batch without the
+    key column gets new keys in the order of its rows, after the largest stored key. With
     ``on_violation="fail"`` (the default, like a failing INSERT) nothing is written when any row breaks a
     rule and a ValueError is raised; with ``"quarantine"`` the good rows are appended and the rejected
     ones written to ``<table>_quarantine`` with their reasons. Returns the rows appended by this call.
     """
     loading.check_mode(on_violation)
-    schema = SCHEMAS[table]
+    schema, key = SCHEMAS[table], TABLE_KEYS[table]
+    stored = store.read(table, schema)
+    if key not in batch.columns:
+        checkpoint_root(spark)
+        in_order = batch.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+        batch = assign_ids(in_order, ["_row"], key, loading.max_id((stored, key)))
     for field in schema.fields:
         if field.name not in batch.columns:
             batch = batch.withColumn(field.name, F.lit(None).cast(field.dataType))
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).checkpoint(eager=True)
-    stored = store.read(table, schema)
     rejected = loading.batch_rejections(batch, table, parents or {}, stored, as_of).checkpoint(eager=True)
     if not rejected.isEmpty():
         if on_violation == "fail":
             raise ValueError(f"{rejected.count()} rule violations in the {table} batch; nothing was written")
         store.append(rejected, f"{table}_quarantine")
-    key = schema.fields[0].name
     good = batch.join(rejected.select(key).distinct(), batch[key].eqNullSafe(rejected[key]), "left_anti")
     if good.isEmpty():
         return spark.createDataFrame([], schema)
     _, written = store.append(good, table)
     return written.select(*schema.names)
+
+
+# The tables of the farm database, parents before the tables that refer to them.
+DATABASE_TABLES = ["lots", "workers", "buyers", "harvests", "deliveries", "sale_records", "tasks"]
+
+
+def load_database(spark: SparkSession, tables_dir: str, as_of: dt.date = RECORDS_DATE) -> DataFrame:
+    """Load all tables into one consistent database, so that every stored row keeps every declared rule.
+
+    A row whose parent was rejected is rejected too. Rejected rows go to ``<table>_quarantine`` with their
+    reasons, roles are stored in their declared spelling, and each stored sale gets an audit row. A re-run
+    replaces the database. Returns one row per table: ``table_name``, ``row_count``, ``stored_count``,
+    ``rejected_count`` and ``inherited_count``, the rows rejected only because a parent was.
+    """
+    store = store_for(spark, tables_dir, "database")
+    source = {name: load_table(spark, tables_dir, name).dropDuplicates([TABLE_KEYS[name]]) for name in DATABASE_TABLES}
+    stored: dict[str, DataFrame] = {}
+    counts = []
+    for name, rows in source.items():
+        key = TABLE_KEYS[name]
+        rejected = store.replace(loading.batch_rejections(rows, name, stored, as_of=as_of), f"{name}_quarantine")
+        keys = rejected.select(F.col(key).alias("_key")).distinct()
+        good = rows.join(keys, rows[key].eqNullSafe(keys["_key"]), "left_anti")
+        if name == "workers":
+            good = good.withColumn("role", canonical_role(F.col("role")))
+        stored[name] = store.replace(good, name)
+        own_faults = loading.batch_rejections(rows, name, source, as_of=as_of).select(F.col(key).alias("_own")).distinct()
+        faults = keys.join(own_faults, keys["_key"].eqNullSafe(own_faults["_own"]), "left_anti")
+        counts.append(stored[name].agg(F.count("*").alias("stored_count"))
+                      .join(keys.agg(F.count("*").alias("rejected_count")))
+                      .join(faults.agg(F.count("*").alias("inherited_count")))
+                      .select(F.lit(name).alias("table_name"), (F.col("stored_count") + F.col("rejected_count")).alias("row_count"),
+                              "stored_count", "rejected_count", "inherited_count"))
+    store.replace(loading.audit_rows(stored["sale_records"], 0), "sale_audit")
+    return store.replace(reduce(DataFrame.unionByName, counts), "load_counts")

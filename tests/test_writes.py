@@ -242,6 +242,43 @@ def test_append_rows_checks_every_rule(spark, tmp_path):
     assert reasons == {(10, "existing_key"), (12, "unknown_lot_id"), (12, "future_harvest"), (13, "repeated_key")}
 
 
+def test_append_rows_gives_ids(spark, tmp_path):
+    from mateflow.sources import TableStore
+    store = TableStore(spark, str(tmp_path / "store"))
+    rows = [r[1:] for r in SEED_HARVESTS]
+    columns = "lot_id long, worker_id long, harvested_on date, kilos int"
+    for begin in (0, len(rows)):  # the second batch goes on where the first one ended
+        got = append_rows_call(spark, store, spark.createDataFrame(rows, columns), None).collect()
+        assert sorted((r.harvest_id, r.lot_id, r.kilos) for r in got) == [
+            (begin + i, lot, kilos) for i, (lot, _, _, kilos) in enumerate(rows, start=1)]
+
+
+def test_load_database(spark, tmp_path):
+    # Farm tables made up for the test: lot 2's name is too long, so its harvest, delivery and sale go too.
+    day = dt.date(2025, 5, 1)
+    tables = {
+        "lots": [(1, "Lote 1", Decimal("3.00"), None, None), (2, "x" * 31, None, None, None)],
+        "workers": [(1, "Ana", " capataz", None, None), (2, "Eva", "Chofer", None, None)],
+        "buyers": [(1, "Molino")],
+        "harvests": [(1, 1, 1, day, 10, None), (1, 1, 1, day, 10, None), (2, 2, 1, day, 10, None), (3, 9, 1, day, 10, None),
+                     (4, None, None, dt.date(2026, 1, 22), None, None)],
+        "deliveries": [(1, 1, day, 10), (2, 2, day, 10)],
+        "sale_records": [(1, 1, 1, day, Decimal("5.00"), None, None), (2, 2, 1, day, Decimal("5.00"), None, None)],
+        "tasks": [(1, 1, 2, None, None), (2, None, None, None, None)],
+    }
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        full = [(*r, *[None] * (len(schema) - len(r))) for r in rows]
+        spark.createDataFrame(full, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for _ in range(2):  # a re-run replaces the database
+        got = {r.table_name: tuple(r)[1:] for r in writes.load_database(spark, str(tmp_path)).collect()}
+        assert got == {"lots": (2, 1, 1, 0), "workers": (2, 1, 1, 0), "buyers": (1, 1, 0, 0), "harvests": (4, 1, 3, 1),
+                       "deliveries": (2, 1, 1, 1), "sale_records": (2, 1, 1, 1), "tasks": (2, 1, 1, 1)}
+    store = writes.store_for(spark, str(tmp_path), "database")
+    assert [r.role for r in store.read("workers").collect()] == ["Capataz"]
+    assert [r.sale_id for r in store.read("sale_audit").collect()] == [1]
+
+
 def append_rows_call(spark, store, batch, parents, mode="fail"):
     return writes.append_rows(spark, store, batch, "harvests", parents, mode, as_of=dt.date(2026, 1, 21))
 
