@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mateflow.llm.text import scratch_path
+from mateflow.llm.text import broadcast_small, scratch_path
 
 SIZE_PATTERN = r"[^\x20\x09-\x0D]+"
 LEVELS, BITS = 4, 10
@@ -61,11 +61,13 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
     inclusion odds. Adds to ``source_targets``: ``certain`` (whole copies of each document), ``chance`` (of
     one more copy) and ``last_rank`` (of the sample).
     """
+    # Up to the row limit, the plan goes to the documents, so that a large source stays spread over all tasks.
+    n_sources = sizes.select("source").distinct().count()
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = source_targets(sizes, weights, share, max_copies).select(
         "source", "source_size", "target", F.floor(copies).alias("certain"), (copies - F.floor(copies)).alias("chance"))
-    ends = sources.withColumns({"inside": F.lit(0).cast("bigint"),
-                                "wanted": F.col("target") - F.col("certain") * F.col("source_size")})
+    ends = broadcast_small(sources.withColumns({
+        "inside": F.lit(0).cast("bigint"), "wanted": F.col("target") - F.col("certain") * F.col("source_size")}), n_sources)
     for level in range(1, LEVELS + 1):
         shift = (LEVELS - level) * BITS
         ranked = _with_rank(sizes, ends, seed)
@@ -75,9 +77,9 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
         first = (bins.withColumn("so_far", so_far).where("so_far > wanted").groupBy("source").agg(
             F.min_by(F.struct("bin", (F.col("wanted") - F.col("so_far") + F.col("words")).alias("rest"), "words"), "bin").alias("end"))
             .withColumnRenamed("source", "_source"))
-        ends = sources.join(first, sources["source"].eqNullSafe(first["_source"]), "left").select(
+        ends = broadcast_small(sources.join(first, sources["source"].eqNullSafe(first["_source"]), "left").select(
             *sources.columns, F.coalesce("end.bin", F.lit(1 << (level * BITS))).alias("inside"),
-            F.coalesce("end.rest", F.lit(0.0)).alias("wanted"), F.col("end.words").alias("words"))
+            F.coalesce("end.rest", F.lit(0.0)).alias("wanted"), F.col("end.words").alias("words")), n_sources)
     # The last interval holds one document or a few: it is taken if that comes nearer to the target.
     last = F.when(F.col("wanted") * 2 >= F.col("words"), F.col("inside")).otherwise(F.col("inside") - 1)
     return ends.select(*sources.columns, last.alias("last_rank"))
