@@ -132,6 +132,52 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "label")
 
 
+def pairs_with_shared_edits(spokes: DataFrame, sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that may still be similar after every ``node`` was compared with its ``head``.
+
+    ``labels`` gives the components found so far; pairs within one are left out. Call the shingles in which a
+    node differs from its head its edits, and let ``q = (1 - similarity) / (1 + similarity)``. Two sets are
+    similar if they differ in at most ``q`` times their summed sizes. A node outside its head's component
+    differs from the head in more than that, so it can only be similar to another node of the same head if
+    both share edits, and the sizes say how many at least. With all edits in one order, the first shared one
+    then stands early enough in both lists, so only those beginnings are joined. Edits that add a shingle come
+    first, because few nodes add the same one.
+    """
+    q = (1 - similarity) / (1 + similarity)
+    label = labels.select("node", "label")
+    placed = (spokes.join(label, "node", "left")
+              .join(label.select(F.col("node").alias("head"), F.col("label").alias("head_label")), "head", "left")
+              .select("head", "node", F.coalesce("label", "node").alias("label"), F.coalesce("head_label", "head").alias("head_label"))
+              .withColumn("outside", F.col("label") != F.col("head_label")))
+    open_heads = placed.where("outside").select("head").distinct()
+    own, other = F.array_except("own_set", "head_set"), F.array_except("head_set", "own_set")
+    edits = (placed.join(open_heads, "head", "left_semi")
+             .join(sets.select("node", F.col("shingles").alias("own_set")), "node")
+             .join(sets.select(F.col("node").alias("head"), F.col("shingles").alias("head_set")), "head")
+             .select("head", "node", "label", "outside", F.concat(F.array_sort(own), F.array_sort(other)).alias("edits"),
+                     (q * F.size("own_set")).alias("slack"), (q * F.size("head_set")).alias("head_slack"))
+             .withColumn("n", F.size("edits")))
+    # How many edits a node shares at least with any similar one, and with one outside if it is outside itself.
+    excess = F.col("n") - F.col("slack") - F.col("head_slack")
+    least = F.greatest(F.ceil(excess / 2 - 1e-6), F.lit(1))
+    usual = F.greatest(F.ceil(excess / 2 + F.col("head_slack") - 1e-6), F.lit(1))
+    listed = edits.withColumn("usual", usual).select(
+        "head", "node", "label", "outside", "n", "slack", "usual",
+        F.posexplode(F.slice("edits", 1, F.greatest(F.col("n") - F.when(F.col("outside"), least).otherwise(usual) + 1, F.lit(0)).cast("int")))
+        .alias("at", "edit"))
+    listed = _stored(listed.withColumn("early", F.col("at") <= F.col("n") - F.col("usual")).drop("usual"), "edits")
+
+    a = listed.where("outside").select(
+        "head", "edit", F.explode(F.when(F.col("early"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("outside"),
+        F.col("node").alias("a"), F.col("label").alias("a_label"), F.col("slack").alias("a_slack"), F.col("n").alias("a_n"), F.col("at").alias("a_at"))
+    b = listed.where("early").withColumnRenamed("node", "b")
+    shared = (a["a_n"] + b["n"] - a["a_slack"] - b["slack"]) / 2 - 1e-6
+    met = a.join(b, (a["head"] == b["head"]) & (a["edit"] == b["edit"]) & (a["outside"] == b["outside"])
+                 & (a["a_label"] != b["label"]) & (~b["outside"] | (a["a"] < b["b"]))
+                 & (a["a_n"] - a["a_at"] >= shared) & (b["n"] - b["at"] >= shared))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among all documents of the same class.
 
@@ -139,10 +185,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``similarity``; words ignore case and punctuation. A document of fewer words is one shingle. Null texts
     and texts without words are each a class of their own. Every row gives one row, repeated rows too.
 
-    All documents of a band's bucket are compared with one of them, its most central text: the one that meets
-    the most others over all bands. Edited copies are nearest to the text that they were made from, and two
-    documents share several buckets, so links hardly ever depend on a single comparison, and a large group of
-    copies costs each member only a few.
+    All documents of a band's bucket are first compared with one of them, its most central text: the one that
+    meets the most others over all bands. Edited copies are nearest to the text that they were made from, so a
+    large group of copies costs each member only a few comparisons. What these leave in separate components is
+    then compared wherever the edits allow for a similar pair, so no pair of a bucket is missed.
     """
     texts = _texts(docs)
     found = _stored(texts.select("doc_id", "node", shingles(F.col("words")).alias("shingles"))
@@ -155,18 +201,25 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     central = shared.groupBy("node").agg(F.struct(F.sum("n").alias("met"), "node").alias("centrality"))
     shared = _stored(shared.join(central, "node").select("band", "node", "centrality"), "buckets")
     heads = shared.groupBy("band").agg(F.max("centrality").alias("head"))
-    first_pairs = shared.join(heads.select("band", F.col("head.node").alias("head")), "band").where("node != head")
+    spokes = _stored(shared.join(heads.select("band", F.col("head.node").alias("head")), "band").where("node != head")
+                     .select("head", "node").distinct(), "spokes")
 
-    pairs = first_pairs.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    pairs = spokes.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     involved = shared.select("node").distinct().join(first, "node")
     sets = _stored(_texts(docs.select("doc_id", "text").join(involved.select("doc_id").distinct(), "doc_id"))
                    .join(involved, ["node", "doc_id"])
                    .select("node", F.array_distinct(shingles(F.col("words"), F.hash)).alias("shingles"))
                    .dropDuplicates(["node"]), "shingles")
     labels = components(verified(pairs, sets, similarity))
-
-    label = F.coalesce("label", "node")
-    by_label = found.select("doc_id", "node").join(labels, "node", "left").select("doc_id", label.alias("label")).distinct()
+    late = verified(pairs_with_shared_edits(spokes, sets, labels, similarity), sets, similarity)
+    for end in ("a", "b"):  # the late links join whole components
+        late = (late.join(labels.withColumnRenamed("node", end), end, "left")
+                .withColumn(end, F.coalesce("label", end)).drop("label"))
+    merged = components(late).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+
+    by_label = (found.select("doc_id", "node").join(labels, "node", "left")
+                .select("doc_id", F.coalesce("label", "node").alias("label")).join(merged, "label", "left")
+                .select("doc_id", F.coalesce("merged", "label").alias("label")).distinct())
     smallest = by_label.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     classes = by_label.join(smallest, "label").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).join(classes, "doc_id", "left")
