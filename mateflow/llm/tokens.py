@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id bigint, part int, first bigint, n_tokens int, ids array<int>"
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 2 << 20
 
 PARQUET_LAYOUT = {
     "parquet.writer.version": "v2",  # delta encoding for numbers without a dictionary
@@ -94,13 +94,23 @@ def _word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
     return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with some MB of text at a time; a longer text comes alone."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def _encoder(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_encoder(tokenizer_file, end_id)
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
+            for rows in _portions(batch):
                 ids, begins = encoder(rows.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.full(len(rows), part, np.int32)),
