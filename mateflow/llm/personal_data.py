@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start: int, end: int, score: double>"
 CONTEXT_CHARS = 40
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
 def _digits(match: Column) -> Column:
