@@ -22,23 +22,37 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return language.keep_identified(docs, language.sample_text(docs))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``, a hash of id and text: rows without an id, or with the same one, stay apart by their texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    classes = near_duplicates.duplicate_classes(docs)
-    repeated = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """Of each group of near duplicates, keep the document with the smallest id, or one without an id if none has any.
+
+    Rows that repeat both id and text count as one document.
+    """
+    keyed = with_key(docs)
+    classes = near_duplicates.duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
+    kept = (keyed.select("_key", "doc_id").distinct().join(classes.withColumnRenamed("doc_id", "_key"), "_key")
+            .groupBy("class_id").agg(first).select("first._key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    leaks = contamination.find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    found = contamination.find_contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Give each source its share: leave out some of its documents, or repeat them."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
+    keyed = with_key(docs).withColumnsRenamed({"doc_id": "_doc_id", "_key": "doc_id"})
+    mixed = mixing.mix_sources(keyed).where("copies > 0").drop("doc_id").withColumnRenamed("_doc_id", "doc_id")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 

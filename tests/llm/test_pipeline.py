@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, odd_dir):
@@ -18,3 +19,21 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, odd_dir):
 def test_run(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 0
+
+
+def test_documents_without_an_id_of_their_own_are_judged_by_their_texts(spark, tmp_path):
+    a, b, c, d, e = (prose(seed, 100) for seed in range(20, 25))
+    rows = [(None, a), (None, b), (None, c), (None, a), (None, d), (9, d + " more"), (7, d), (7, e), (7, e), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").checkpoint()
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (None, c), (7, d), (7, e), (None, None)], key=str)
+    spark.createDataFrame([(1, b), (2, e)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_passages(spark, kept, str(tmp_path)).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted([(None, a), (None, c), (7, d), (None, None)], key=str)
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(None, prose(seed, 20), f"s{seed % 3}") for seed in range(300)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    taken = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert mixed.columns == docs.columns and [taken[s] for s in ("s0", "s1", "s2")] == [200, 83, 167]
