@@ -5,6 +5,9 @@ the more often, and each arrival goes to a random register; a register keeps the
 first. Once a shingle's next arrival is later than every register's first one, it is done. Two documents
 agree in a register with a probability equal to the probability Jaccard similarity of their sets.
 
+A document that repeats shingles also gets registers in which all of its shingles weigh the same, so that a
+passage that one copy repeats many times doesn't hide how similar the sets are.
+
 Registers are joined into bands. Documents that share a band are candidates, and candidates are verified on
 their whole texts. Copies of one text count as one document throughout. Documents that are linked directly
 or through others form a class.
@@ -100,6 +103,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return words.where(F.size("words") > 0).select("doc_id", "words", F.xxhash64("words").alias("node"))
 
 
+def weighted_and_plain(texts: DataFrame) -> DataFrame:
+    """Each document with all of its ``shingles`` and, if some repeat, once more with each of them once.
+
+    Documents without repeated shingles weigh them equally anyway, so any two documents can meet by equal weights.
+    """
+    both = F.array_distinct(F.array("shingles", F.array_distinct("shingles")))
+    return texts.select("doc_id", "node", F.explode(both).alias("shingles"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those pairs ``a``, ``b`` whose shingle sets have at least this Jaccard similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
@@ -191,7 +203,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     then compared wherever the edits allow for a similar pair, so no pair of a bucket is missed.
     """
     texts = _texts(docs)
-    found = _stored(texts.select("doc_id", "node", shingles(F.col("words")).alias("shingles"))
+    found = _stored(weighted_and_plain(texts.select("doc_id", "node", shingles(F.col("words")).alias("shingles")))
                     .mapInArrow(_band_rows, "doc_id bigint, node bigint, bands array<bigint>"), "bands")
     first = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     buckets = (found.join(first, ["node", "doc_id"]).select("node", F.explode("bands").alias("band")).distinct())
