@@ -2,7 +2,8 @@
 
 Text compresses best with a dictionary of its own language. Each language's dictionary is a sample of
 labelled text. A document is compressed with every dictionary, and the smallest result names the language.
-If the two smallest results are almost the same size, the document is rejected as undecided.
+If the two smallest results are almost the same size, the document is rejected as undecided: within
+``MIN_MARGIN`` of each other, or of exactly the same size for a short text, where a byte is a large share.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SHORT = 400  # bytes; shorter texts are compressed harder, so that a few words still make a difference
+MIN_MARGIN = 0.03  # of longer texts with a smaller margin, more than half got a wrong label
 BLOCK = 4096  # longer texts are compressed in blocks, so that the dictionary counts all the way through long ones
 
 
@@ -105,11 +107,14 @@ def identify_languages(docs: DataFrame, sample: dict[str, str]) -> DataFrame:
     return docs.select("doc_id", language_column(sample)("text").alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, sample: dict[str, str], min_margin: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose language is clear: known, and by a margin of more than ``min_margin``."""
+def keep_identified(docs: DataFrame, sample: dict[str, str], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows of ``docs`` whose language is clear: known, and by a margin of more than ``min_margin``.
+
+    For texts of less than ``SHORT`` bytes, one byte of difference is enough.
+    """
     found = language_column(sample)(F.col("text"))
-    clear = (found["lang_pred"] != UNKNOWN) & (found["margin"] > min_margin)
-    return docs.where(clear)
+    least = F.when(F.octet_length("text") < SHORT, 0.0).otherwise(min_margin)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["margin"] > least))
 
 
 def held_out(doc_id: Column) -> Column:
