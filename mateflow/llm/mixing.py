@@ -3,7 +3,8 @@
 Each source gets a share of the mix by its weight, in words, but at most ``max_copies`` times what it has;
 what it can't fill goes to the others. A source that must give more words than it has first gives whole
 copies of every document. For the rest, its documents are ranked by random odds divided by their inclusion
-odds, and the first ones are taken until the words are reached: a sample of fixed size.
+odds, and the first ones are taken until the words are reached: a sample of fixed size. The inclusion odds
+grow with a document's length, slowly, so that long documents are preferred and short ones still appear.
 
 The rank where a source's sample ends is found with histograms: each pass sums words by the next ten bits of
 the rank and keeps the interval where the sample ends. No source is ever sorted or gathered in one task.
@@ -26,6 +27,13 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SIZE_PATTERN)), F.lit(0)).cast("bigint")
 
 
+def odds_factor(docs: DataFrame) -> Column:
+    """The factor on each document's inclusion odds: its column ``boost``, or else one that grows with its words."""
+    if "boost" in docs.columns:
+        return F.col("boost")
+    return 1 + F.log1p(text_size(F.col("text")) if "text" in docs.columns else F.col("size"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max_copies: float) -> DataFrame:
     """One row per source: ``source``, ``source_size``, ``target`` in words.
 
@@ -57,8 +65,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
              seed: int = 1) -> DataFrame:
     """How each source is sampled, one row per source.
 
-    ``sizes`` has ``doc_id``, ``source``, ``size`` and optionally ``boost``, a factor on a document's
-    inclusion odds. Adds to ``source_targets``: ``certain`` (whole copies of each document), ``chance`` (of
+    ``sizes`` has ``doc_id``, ``source``, ``size`` and optionally ``boost`` (see ``odds_factor``). Adds to ``source_targets``: ``certain`` (whole copies of each document), ``chance`` (of
     one more copy) and ``last_rank`` (of the sample).
     """
     # Up to the row limit, the plan goes to the documents, so that a large source stays spread over all tasks.
@@ -87,15 +94,15 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
 
 def _with_rank(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     own = plan.withColumnRenamed("source", "_source")
-    boost = F.col("boost") if "boost" in docs.columns else F.lit(1.0)
     return (docs.join(own, docs["source"].eqNullSafe(own["_source"])).drop("_source")
-            .withColumn("rank", _rank(F.col("doc_id"), F.col("chance"), boost, seed)))
+            .withColumn("rank", _rank(F.col("doc_id"), F.col("chance"), odds_factor(docs), seed)))
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` of all documents, stored, because planning reads them repeatedly."""
+    """``doc_id``, ``source``, ``size`` and any ``boost`` of all documents, stored, because planning reads them repeatedly."""
     path = scratch_path(docs.sparkSession, "sizes")
-    docs.select("doc_id", "source", text_size(F.col("text")).alias("size")).write.parquet(path)
+    given = [c for c in docs.columns if c == "boost"]
+    docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), *given).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
