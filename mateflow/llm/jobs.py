@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mateflow.llm import contamination, language, licenses, mixing, near_duplicates, personal_data, repeats, tokens, urls, vector_search
+from mateflow.llm import (contamination, fingerprints, language, lexical_search, licenses, mixing, near_duplicates, personal_data, repeats,
+                          tokens, urls, vector_search)
 from mateflow.llm.text import scratch_path
 from mateflow.sources.tables import table_path
 
@@ -73,3 +74,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return vector_search.nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by fingerprints that differ in two bits at most."""
+    return fingerprints.fingerprint_components(_table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
