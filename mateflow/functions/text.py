@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mateflow.sources.schemas import ALLOWED_ROLES
 
@@ -42,3 +44,9 @@ def fold_description(c: Column) -> Column:
     equal, so grouping or counting distinct values treats NFC and NFD spellings as one.
     """
     return F.collate(F.lower(strip_ws(c)), "UNICODE")
+
+
+@F.pandas_udf(T.StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Each text in Unicode's composed form, which canonically equivalent spellings share."""
+    return texts.str.normalize("NFC")

@@ -58,13 +58,6 @@ def accepted_incoming(incoming: DataFrame, lots: DataFrame, workers: DataFrame,
             .select(*incoming.columns))
 
 
-def number_incoming(accepted: DataFrame, after_id: int | Column) -> DataFrame:
-    """Accepted lines as harvest rows with ids after ``after_id``, numbered by receipt time then line id."""
-    numbered = assign_ids(accepted, [F.col("received_at").asc(), F.col("line_id").asc()], "harvest_id", after_id)
-    return numbered.select("harvest_id", "line_id", "lot_id", "worker_id", "harvested_on", "kilos",
-                           F.col("received_at").alias("recorded_at"))
-
-
 def sale_rules(sales: DataFrame, deliveries: DataFrame, buyers: DataFrame) -> DataFrame:
     """Distinct sales with one flag per storage rule (true when broken)."""
     s = sales.dropDuplicates(["sale_id"])
@@ -97,6 +90,38 @@ def sale_rejections(sales: DataFrame, deliveries: DataFrame, buyers: DataFrame)
     return _rejections(flagged, ["sale_id"], [(r, F.col(r)) for r in _SALE_REASONS])
 
 
+def delivery_rejections(notes: DataFrame, harvests: DataFrame) -> DataFrame:
+    """Incoming delivery notes that name no stored harvest."""
+    flagged = with_known_flag(notes, "harvest_id", harvests, "harvest_id", "_harvest_ok")
+    return flagged.where(~F.col("_harvest_ok")).select("note_id", "harvest_id", F.lit("unknown_harvest").alias("reason"))
+
+
+def incoming_sale_rules(lines: DataFrame, deliveries: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Incoming sales with the ``delivery_id`` that their note was stored under, and one flag per broken rule."""
+    stored = deliveries.select("note_id", "delivery_id")
+    s = with_known_flag(lines.join(stored, "note_id", "left"), "buyer_id", buyers, "buyer_id", "_buyer_ok")
+    return (s.withColumn("unknown_note", F.col("note_id").isNotNull() & F.col("delivery_id").isNull())
+            .withColumn("unknown_buyer", ~F.col("_buyer_ok"))
+            .withColumn("amount_out_of_range", ~F.coalesce(F.col("amount").between(
+                *(F.lit(end).cast("decimal(10,2)") for end in (AMOUNT_MIN, AMOUNT_MAX))), F.lit(True)))
+            .withColumn("payment_method_too_long", F.coalesce(char_length(F.col("payment_method")) > 50, F.lit(False)))
+            .drop("_buyer_ok"))
+
+
+_INCOMING_SALE_REASONS = ("unknown_note", "unknown_buyer", "amount_out_of_range", "payment_method_too_long")
+
+
+def accepted_incoming_sales(flagged: DataFrame) -> DataFrame:
+    """Incoming sales that break no rule, as rows of the sales table that don't have an id yet."""
+    broken = reduce(lambda a, b: a | b, [F.col(r) for r in _INCOMING_SALE_REASONS])
+    return flagged.where(~broken).select("line_id", "delivery_id", "buyer_id", "sold_on", F.col("amount").cast("decimal(10,2)"),
+                                         "payment_method", F.col("received_at").alias("recorded_at"))
+
+
+def incoming_sale_rejections(flagged: DataFrame) -> DataFrame:
+    return _rejections(flagged, ["line_id", "note_id"], [(r, F.col(r)) for r in _INCOMING_SALE_REASONS])
+
+
 def task_rules(tasks: DataFrame, lots: DataFrame, workers: DataFrame) -> DataFrame:
     t = with_known_flag(tasks, "lot_id", lots, "lot_id", "_lot_ok")
     t = with_known_flag(t, "worker_id", workers, "worker_id", "_worker_ok")
@@ -143,17 +168,21 @@ def logged_at(at: dt.datetime | None) -> Column:
     return F.date_trunc("second", ts).cast("timestamp_ntz")
 
 
-def audit_rows(sale_ids: DataFrame, after_log_id: int | Column, actor: str | None = None,
-               at: dt.datetime | None = None) -> DataFrame:
-    """One INSERT audit row per distinct sale id, with consecutive log ids after ``after_log_id``.
+def audit_entries(sale_ids: DataFrame, actor: str | None = None, at: dt.datetime | None = None) -> DataFrame:
+    """One INSERT audit row per distinct sale id, without a log id yet.
 
     ``actor`` defaults to the session user, as the insert trigger records the connected account.
     """
     who = F.lit(actor) if actor is not None else F.current_user()
     distinct = sale_ids.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
-    numbered = assign_ids(distinct, [F.col("sale_id").asc()], "log_id", after_log_id)
-    return numbered.select("log_id", "sale_id", F.lit("INSERT").alias("action"), who.alias("actor"),
-                           logged_at(at).alias("logged_at"))
+    return distinct.select("sale_id", F.lit("INSERT").alias("action"), who.alias("actor"), logged_at(at).alias("logged_at"))
+
+
+def audit_rows(sale_ids: DataFrame, after_log_id: int | Column, actor: str | None = None,
+               at: dt.datetime | None = None) -> DataFrame:
+    """Audit rows with consecutive log ids after ``after_log_id``."""
+    numbered = assign_ids(audit_entries(sale_ids, actor, at), [F.col("sale_id").asc()], "log_id", after_log_id)
+    return numbered.select("log_id", "sale_id", "action", "actor", "logged_at")
 
 
 def max_id(*frames_and_cols: tuple[DataFrame, str]) -> int:
@@ -167,9 +196,9 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     return rows.join(seen.select(key).distinct(), key, "left_anti")
 
 
-__all__ = ["MODES", "accepted_incoming", "incoming_rejections", "number_incoming", "accepted_sales",
+__all__ = ["MODES", "accepted_incoming", "incoming_rejections", "accepted_sales",
            "sale_rejections", "accepted_tasks", "task_rejections", "migrated_workers", "worker_rejections",
-           "audit_rows", "logged_at", "max_id", "unseen", "batch_rejections"]
+           "audit_entries", "audit_rows", "logged_at", "max_id", "unseen", "batch_rejections"]
 
 
 def batch_rejections(batch: DataFrame, table: str, parents: dict[str, DataFrame],

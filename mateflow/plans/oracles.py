@@ -5,6 +5,7 @@ day and start month of the jobs.
 """
 
 from mateflow.operators import analytics_sql as A
+from mateflow.operators import follow_up_sql as U
 from mateflow.operators import quality_sql as Q
 from mateflow.operators import reports_sql as R
 
@@ -48,6 +49,10 @@ ORACLE_SQL: dict[str, str] = {
     "incoming_batch_summary": A.INCOMING_BATCH_SUMMARY_SQL,
     "resent_incoming_lines": A.RESENT_INCOMING_LINES_SQL,
     "worker_task_activity": A.WORKER_TASK_ACTIVITY_SQL,
+    "unsold_stock_by_month": U.UNSOLD_STOCK_BY_MONTH_SQL,
+    "treatment_recall": U.TREATMENT_RECALL_SQL,
+    "harvests_after_field_work": U.HARVESTS_AFTER_FIELD_WORK_SQL,
+    "production_revisions": U.PRODUCTION_REVISIONS_SQL,
     "key_violations": Q.KEY_VIOLATIONS_SQL,
     "orphan_rows": Q.ORPHAN_ROWS_SQL,
     "bound_violations": Q.BOUND_VIOLATIONS_SQL,

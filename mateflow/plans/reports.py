@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mateflow.operators import analytics, quality, reports, sketches, models
+from mateflow.operators import analytics, follow_up, models, quality, reports, sketches
 from mateflow.sources import load_table
 from mateflow.sources.schemas import TABLE_KEYS
 
@@ -258,6 +258,28 @@ def data_quality_summary(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return quality.data_quality_summary(_all_tables(spark, tables_dir), as_of)
 
 
+# Produce and figures followed through time.
+
+# Field work with chemicals, after which a lot may not be harvested for a while.
+TREATMENTS = ["control de plagas", "control de hormigas", "aplicación de herbicida"]
+
+
+def unsold_stock_by_month(spark: SparkSession, tables_dir: str, start: dt.date = RECORDS_START, as_of: dt.date = RECORDS_DATE) -> DataFrame:
+    return follow_up.unsold_stock_by_month(*_t(spark, tables_dir, "deliveries", "sale_records"), start, as_of)
+
+
+def treatment_recall(spark: SparkSession, tables_dir: str, waiting_days: int = 30, treatments: list[str] = TREATMENTS) -> DataFrame:
+    return follow_up.treatment_recall(*_t(spark, tables_dir, "tasks", "harvests", "deliveries", "sale_records"), waiting_days, treatments)
+
+
+def harvests_after_field_work(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return follow_up.harvests_after_field_work(*_t(spark, tables_dir, "tasks", "harvests"), days)
+
+
+def production_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follow_up.production_revisions(load_table(spark, tables_dir, "harvests"))
+
+
 # Approximate aggregates and sampling.
 
 def approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mateflow.functions import canonical_role
-from mateflow.operators import loading, reports
+from mateflow.operators import follow_up, loading, reports
+from mateflow.operators.common import one_per_key
 from mateflow.operators.ranks import assign_ids
 from mateflow.plans.reports import RECORDS_DATE
 from mateflow.session import checkpoint_root, source_tag
-from mateflow.sources import SCHEMAS, TABLE_KEYS, TableStore, load_table
+from mateflow.sources import SCHEMAS, TABLE_KEYS, FarmTables, TableStore, load_table
 
 # Bump when the layout of a stored table changes, so that old outputs are not mixed with new ones.
-STORE_VERSION = 2
+STORE_VERSION = 3
 # Catalog schema that holds the published standing reports.
 REPORTS_SCHEMA = "farm_reports"
 
@@ -33,6 +34,11 @@ def store_for(spark: SparkSession, tables_dir: str, job: str | None = None) -> T
     return TableStore(spark, f"{root}/{job}" if job else root)
 
 
+def farm_for(spark: SparkSession, tables_dir: str, name: str = "farm") -> FarmTables:
+    """The farm's tables with what jobs have added to them; jobs that share a ``name`` see each other's rows."""
+    return FarmTables(spark, tables_dir, store_for(spark, tables_dir, name))
+
+
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, tables_dir, n) for n in names]
 
@@ -51,7 +57,7 @@ def build_yield_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("total_kilos").cast("bigint"),
                          F.col("total_amount").cast("decimal(22,2)").alias("total_amount"),
                          "yield_per_hectare")
-    return store_for(spark, tables_dir).replace(typed, "yield_facts")
+    return farm_for(spark, tables_dir).store.replace(typed, "yield_facts")
 
 
 # The standing reports that are published by name.
@@ -59,23 +65,23 @@ PUBLISHED_REPORTS = ["production_by_lot", "harvest_detail", "above_average_sales
                      "buyer_sales_summary"]
 
 
-def publish_reports(spark: SparkSession, tables_dir: str, schema_name: str = REPORTS_SCHEMA) -> DataFrame:
+def publish_reports(spark: SparkSession, tables_dir: str, schema_name: str = REPORTS_SCHEMA,
+                    farm: FarmTables | None = None) -> DataFrame:
     """Write the five standing reports as tables of ``schema_name``, replacing the old ones.
 
-    Returns one row per report with the row count read back from the published table.
+    With ``farm`` they also count the rows that jobs added. Readers see each old report until its new version is
+    complete. Returns one row per report with the row count read back from the published table.
     """
     from mateflow.plans import reports as jobs
-    store = store_for(spark, tables_dir)
-    counts = []
+    store = farm.store if farm else store_for(spark, tables_dir)
     for name in PUBLISHED_REPORTS:
-        store.replace(getattr(jobs, name)(spark, tables_dir), f"reports/{name}")
+        store.replace(getattr(jobs, name)(spark, farm or tables_dir), f"reports/{name}")
+    counts = []
+    for name in PUBLISHED_REPORTS:  # switched together, once all of them are written
         table = store.publish(f"reports/{name}", schema_name, name)
         counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
 
 
 def migrate_worker_roles(spark: SparkSession, tables_dir: str, mode: str = "quarantine") -> DataFrame:
@@ -95,6 +101,59 @@ def migrate_worker_roles(spark: SparkSession, tables_dir: str, mode: str = "quar
     return store.replace(loading.migrated_workers(workers), "workers")
 
 
+def rename_tables(spark: SparkSession, schema_name: str, renames: dict[str, str], journal: TableStore) -> DataFrame:
+    """Rename catalog tables of one schema and prove that no row was lost.
+
+    Before a table is renamed, its row count and a sum of its rows' hashes go into the journal, and afterwards they are
+    compared. A migration that stopped goes on with the tables that still have their old name, and one that is
+    complete changes nothing. If a table has neither name or both, a ValueError is raised before anything is renamed.
+    Returns ``old_name``, ``new_name`` and the ``row_count`` under the new name.
+    """
+    exists = lambda name: spark.catalog.tableExists(f"{schema_name}.{name}")
+    unclear = [old for old, new in renames.items() if exists(old) == exists(new)]
+    if unclear:
+        raise ValueError(f"found both or neither of the old and new names of {', '.join(unclear)}; nothing was renamed")
+
+    def content(name: str) -> tuple[int, int]:
+        table = spark.table(f"{schema_name}.{name}")
+        rows, mix = table.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")), F.lit(0))).first()
+        return rows, int(mix)
+
+    done = []
+    for old, new in renames.items():
+        entry = f"{schema_name}-{old}-{new}"
+        if exists(old):
+            rows, mix = content(old)
+            noted = spark.range(1).coalesce(1).select(F.lit(rows).cast("bigint").alias("row_count"), F.lit(str(mix)).alias("content"))
+            journal.append(noted, "renames", entry)
+            spark.sql(f"ALTER TABLE {schema_name}.{old} RENAME TO {schema_name}.{new}")
+        found = content(new)
+        if journal.committed("renames", entry):
+            noted = journal.read_run("renames", entry).first()
+            if (noted["row_count"], int(noted["content"])) != found:
+                raise ValueError(f"{new} doesn't hold the rows that {old} had: {found[0]} rows instead of {noted['row_count']}")
+        done.append((old, new, found[0]))
+    return spark.createDataFrame(done, "old_name string, new_name string, row_count bigint")
+
+
+def merge_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one buyer of each name and move the sales of its doubles to it.
+
+    Stores the kept buyers as ``merged_buyers`` and every sale once as ``merged_sales``; sales of null or unknown buyers
+    stay as they are. Returns each buyer with the one that is kept for it and the number of sales entered under it.
+    """
+    buyers, sales = _t(spark, tables_dir, "buyers", "sale_records")
+    store = store_for(spark, tables_dir)
+    kept = store.replace(follow_up.kept_buyers(buyers), "kept_buyers")
+    store.replace(buyers.join(kept.where("buyer_id = kept_buyer_id"), "buyer_id", "left_semi"), "merged_buyers")
+    moved = kept.where("buyer_id != kept_buyer_id")
+    once = one_per_key(sales, "sale_id")
+    store.replace(once.join(moved, "buyer_id", "left").withColumn("buyer_id", F.coalesce("kept_buyer_id", "buyer_id"))
+                  .select(*sales.columns), "merged_sales")
+    counts = once.groupBy("buyer_id").agg(F.count("*").alias("sale_count"))
+    return kept.join(counts, "buyer_id", "left").select("buyer_id", "kept_buyer_id", F.coalesce("sale_count", F.lit(0)).alias("sale_count"))
+
+
 def register_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register task requests: store the accepted ones (once each), quarantine the rejected ones."""
     tasks, lots, workers = _t(spark, tables_dir, "tasks", "lots", "workers")
@@ -109,54 +168,47 @@ def register_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registered.join(accepted.select("task_id"), "task_id", "left_semi")
 
 
-def _audit_log(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
-    """The whole audit log: the rows that came with the tables and those appended to ``store``."""
-    return load_table(spark, tables_dir, "sale_audit").unionByName(store.read("sale_audit", SCHEMAS["sale_audit"]))
+def log_sales(farm: FarmTables, sales: DataFrame, logged: DataFrame, actor: str | None = None,
+              at: dt.datetime | None = None, above: int | None = None) -> DataFrame:
+    """Add one audit row for each of ``sales`` that ``logged`` doesn't have yet; returns the added rows."""
+    new = loading.unseen(sales.select("sale_id").where(F.col("sale_id").isNotNull()).distinct(), logged, "sale_id")
+    added = farm.add("sale_audit", loading.audit_entries(new, actor, at), "sale_id", ["sale_id"], above=above)
+    return added.select(*SCHEMAS["sale_audit"].names)
 
 
 def audit_sales(spark: SparkSession, tables_dir: str, actor: str | None = None,
-                at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
-    """Append one audit row per stored sale (action INSERT, the actor and the time, to the second).
+                at: dt.datetime | None = None, farm: FarmTables | None = None) -> DataFrame:
+    """Log every stored sale once (action INSERT, the actor and the time, to the second), as the insert trigger does.
 
-    Log ids continue after every log id already stored. Jobs that are given the same ``store`` share one
-    audit log; by default this job keeps its own. Returns the rows of this run.
+    Log ids continue after every log id already stored. Sales that a load, a stream or an earlier audit of the same
+    farm has logged keep that row. Returns the rows of all stored sales.
     """
-    store = store or store_for(spark, tables_dir, "audit_sales")
-    after = loading.max_id((_audit_log(spark, tables_dir, store), "log_id"))
-    rows = loading.audit_rows(load_table(spark, tables_dir, "sale_records"), after, actor, at)
-    _, written = store.append(rows, "sale_audit")
-    return written.select("log_id", "sale_id", "action", "actor", "logged_at")
+    farm = farm or farm_for(spark, tables_dir)
+    sales = load_table(spark, tables_dir, "sale_records").select("sale_id").distinct()
+    log_sales(farm, sales, farm.added("sale_audit"), actor, at)
+    return farm.added("sale_audit").join(sales, "sale_id", "left_semi").select(*SCHEMAS["sale_audit"].names)
 
 
 def repair_sale_audit(spark: SparkSession, tables_dir: str, actor: str | None = None,
-                      at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
+                      at: dt.datetime | None = None, farm: FarmTables | None = None) -> DataFrame:
     """Append audit rows for the stored sales that have none; a second run finds nothing to add.
 
-    A sale counts as logged wherever its row came from: the tables, an audit or an earlier repair.
+    By default this repairs the log as it came in. Given a ``farm``, it repairs the log that the farm's other jobs
+    write to, and a sale counts as logged wherever its row came from.
     """
-    store = store or store_for(spark, tables_dir, "repair_sale_audit")
-    log = _audit_log(spark, tables_dir, store)
-    sales = load_table(spark, tables_dir, "sale_records").select("sale_id").distinct()
-    rows = loading.audit_rows(loading.unseen(sales, log, "sale_id"), loading.max_id((log, "log_id")), actor, at)
-    _, written = store.append(rows, "sale_audit")
-    return written.select("log_id", "sale_id", "action", "actor", "logged_at")
+    farm = farm or farm_for(spark, tables_dir, "repaired")
+    return log_sales(farm, farm.read("sale_records"), farm.read("sale_audit"), actor, at)
 
 
 def load_sale_records(spark: SparkSession, tables_dir: str, actor: str | None = None,
-                      at: dt.datetime | None = None) -> DataFrame:
-    """Keep the valid sales as the typed sales table, quarantine the rest, then audit new sales."""
+                      at: dt.datetime | None = None, farm: FarmTables | None = None) -> DataFrame:
+    """Keep the valid sales as the typed sales table, quarantine the rest, then log the sales not logged yet."""
     sales, deliveries, buyers = _t(spark, tables_dir, "sale_records", "deliveries", "buyers")
-    store = store_for(spark, tables_dir)
-    store.replace(loading.sale_rejections(sales, deliveries, buyers), "sales_quarantine")
-    stored = store.replace(loading.accepted_sales(sales, deliveries, buyers), "sales")
-    # The audit is written after the sales are stored, from the stored rows, for sales it does not know.
-    audit = store.read("sales_audit", SCHEMAS["sale_audit"])
-    new = loading.unseen(stored.select("sale_id"), audit, "sale_id")
-    after = loading.max_id((audit, "log_id"))
-    rows = loading.audit_rows(new, after, actor, at).checkpoint(eager=True)
-    if not rows.isEmpty():
-        store.append(rows, "sales_audit")
-    return store.read("sales", SCHEMAS["sales"])
+    farm = farm or farm_for(spark, tables_dir)
+    farm.store.replace(loading.sale_rejections(sales, deliveries, buyers), "sales_quarantine")
+    stored = farm.store.replace(loading.accepted_sales(sales, deliveries, buyers), "sales")
+    log_sales(farm, stored, farm.added("sale_audit"), actor, at)
+    return stored
 
 
 def quarantine_incoming_harvests(spark: SparkSession, tables_dir: str, as_of: dt.date = RECORDS_DATE) -> DataFrame:
@@ -167,28 +219,31 @@ def quarantine_incoming_harvests(spark: SparkSession, tables_dir: str, as_of: dt
 
 
 def load_incoming_harvests(spark: SparkSession, tables_dir: str, as_of: dt.date = RECORDS_DATE,
-                           mode: str = "quarantine") -> DataFrame:
-    """Validate incoming lines and append the accepted ones to the harvests with new ids.
+                           mode: str = "quarantine", farm: FarmTables | None = None) -> DataFrame:
+    """Validate incoming lines and append the accepted ones to the farm's harvests with new ids.
 
     Ids continue after the largest stored harvest id, in order of receipt time, then line id. Lines
-    already loaded by an earlier run keep their ids and are not appended again. In ``"fail"`` mode a
-    batch with any rejected line appends nothing and returns no rows.
+    already loaded, by this job or by the stream, keep their ids and are not appended again. In ``"fail"`` mode a
+    batch with any rejected line appends nothing and returns no rows. Reports over the farm count the loaded rows.
     """
     loading.check_mode(mode)
-    incoming, lots, workers, harvests = _t(spark, tables_dir, "incoming_harvests", "lots", "workers", "harvests")
-    store = store_for(spark, tables_dir)
+    incoming, lots, workers = _t(spark, tables_dir, "incoming_harvests", "lots", "workers")
+    farm, columns = farm or farm_for(spark, tables_dir), SCHEMAS["harvest_loads"]
     rejected = loading.incoming_rejections(incoming, lots, workers, as_of)
     accepted = loading.accepted_incoming(incoming, lots, workers, as_of)
     if mode == "fail" and not rejected.isEmpty():
-        return spark.createDataFrame([], SCHEMAS["harvest_loads"])
-    store.replace(rejected, "harvest_quarantine")
-    loaded = store.read("harvest_loads", SCHEMAS["harvest_loads"])
-    new = loading.unseen(accepted, loaded, "line_id")
-    if not new.isEmpty():
-        after = loading.max_id((harvests, "harvest_id"), (loaded, "harvest_id"))
-        store.append(loading.number_incoming(new, after), "harvest_loads")
-        loaded = store.read("harvest_loads", SCHEMAS["harvest_loads"])
-    return loaded.join(accepted.select("line_id"), "line_id", "left_semi").select(*SCHEMAS["harvest_loads"].names)
+        return spark.createDataFrame([], columns)
+    farm.store.replace(rejected, "harvest_quarantine")
+    add_harvests(farm, accepted)
+    return farm.added("harvests", columns).join(accepted.select("line_id"), "line_id", "left_semi").select(*columns.names)
+
+
+def add_harvests(farm: FarmTables, accepted: DataFrame, above: int | None = None) -> None:
+    """Add accepted incoming lines to the farm's harvests, except those that are there already."""
+    known = farm.added("harvests", SCHEMAS["harvest_loads"])
+    new = loading.unseen(accepted, known, "line_id").select(
+        "line_id", "lot_id", "worker_id", "harvested_on", "kilos", F.col("received_at").alias("recorded_at"))
+    farm.add("harvests", new, "line_id", ["recorded_at", "line_id"], above=above)
 
 
 def append_rows(spark: SparkSession, store: TableStore, batch: DataFrame, table: str,

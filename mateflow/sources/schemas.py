@@ -34,6 +34,10 @@ SCHEMAS: dict[str, T.StructType] = {
                      ("done_on", _D)),
     "incoming_harvests": _struct(("line_id", _L), ("batch_no", _L), ("lot_id", _L), ("worker_id", _L),
                                  ("harvested_on", _D), ("kilos", _I), ("received_at", _TS)),
+    "incoming_deliveries": _struct(("note_id", _L), ("harvest_id", _L), ("delivered_on", _D), ("kilos_delivered", _I),
+                                   ("received_at", _TS)),
+    "incoming_sales": _struct(("line_id", _L), ("note_id", _L), ("buyer_id", _L), ("sold_on", _D), ("amount", T.DecimalType(12, 2)),
+                              ("payment_method", _S), ("received_at", _TS)),
     # Derived tables.
     "sales": _struct(("sale_id", _L), ("delivery_id", _L), ("buyer_id", _L), ("sold_on", _D),
                      ("amount", T.DecimalType(10, 2)), ("payment_method", _S), ("recorded_at", _TS)),
@@ -43,6 +47,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("yield_per_hectare", T.DecimalType(10, 2))),
     "harvest_loads": _struct(("harvest_id", _L), ("line_id", _L), ("lot_id", _L), ("worker_id", _L),
                              ("harvested_on", _D), ("kilos", _I), ("recorded_at", _TS)),
+    "delivery_loads": _struct(("delivery_id", _L), ("note_id", _L), ("harvest_id", _L), ("delivered_on", _D), ("kilos_delivered", _I)),
+    "sale_loads": _struct(("sale_id", _L), ("line_id", _L), ("delivery_id", _L), ("buyer_id", _L), ("sold_on", _D),
+                          ("amount", T.DecimalType(10, 2)), ("payment_method", _S), ("recorded_at", _TS)),
 }
 
 # The primary key of every source table is its first column.

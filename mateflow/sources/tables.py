@@ -11,8 +11,13 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Scan one table with its declared schema. Filters and projections applied later reach the scan."""
+def load_table(spark: SparkSession, tables_dir, table: str) -> DataFrame:
+    """Scan one table with its declared schema. Filters and projections applied later reach the scan.
+
+    ``tables_dir`` is a folder of tables or a ``FarmTables``, which also holds the rows that jobs added.
+    """
+    if not isinstance(tables_dir, str):
+        return tables_dir.read(table)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(tables_dir, table))
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["lots", "workers", "buyers", "harvests", "deliveries", "sale_records", "sale_audit", "tasks",
-          "incoming_harvests"]
+          "incoming_harvests", "incoming_deliveries", "incoming_sales"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -14,9 +14,11 @@ JOBS = sorted(set(ORACLE_SQL) | {
     "smoothed_monthly_kilos", "monthly_kilos_forecast", "harvest_kilos_model", "data_quality_summary"})
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-# Unpartitioned windows that are bounded by construction: over the ten best lots after their limit, and
-# over the table of one row per partition used to number rows globally.
-BOUNDED_SINGLE_PARTITION = {"top_lots_by_yield", "price_outlier_sales"}
+# Unpartitioned windows that are bounded by construction: over the ten best lots after their limit, over the
+# table of one row per partition used to number rows globally, and over the months of a calendar.
+BOUNDED_SINGLE_PARTITION = {"top_lots_by_yield", "price_outlier_sales", "harvests_after_field_work", "unsold_stock_by_month"}
+# Spark can compare canonically equivalent texts but not compose them, so these pass batches of texts to Python.
+COMPOSES_TEXTS = {"harvests_after_field_work", "treatment_recall"}
 
 
 def _first_spec_term(args: str) -> str:
@@ -59,7 +61,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_is_jvm_only_and_distributed(spark, small_dir, name):
     plan = _plan(getattr(reports, name)(spark, small_dir))
-    assert not any(node in plan for node in PYTHON_NODES), plan
+    assert any(node in plan for node in PYTHON_NODES) == (name in COMPOSES_TEXTS), plan
     if name not in BOUNDED_SINGLE_PARTITION:
         assert _unpartitioned_windows(plan) == 0, plan
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mateflow.operators import reports as ops
 from mateflow.plans import reports, writes
 from mateflow.sources import SCHEMAS, load_table
+from mateflow.streaming import jobs as streams
 
 
 @pytest.fixture()
@@ -39,14 +40,17 @@ def test_load_incoming_harvests_numbers_and_is_idempotent(spark, fresh_dir):
     # A re-run appends nothing and returns the same rows.
     again = writes.load_incoming_harvests(spark, fresh_dir).toPandas()
     assert again.sort_values("line_id").reset_index(drop=True).equals(first.sort_values("line_id").reset_index(drop=True))
-    stored = writes.store_for(spark, fresh_dir).read("harvest_loads", SCHEMAS["harvest_loads"])
-    assert stored.count() == len(first)
+    farm = writes.farm_for(spark, fresh_dir)
+    assert farm.added("harvests").count() == len(first)
+    # Reports over the farm count the loaded lines.
+    kilos = lambda tables: sum(r.total_kilos or 0 for r in reports.production_by_lot(spark, tables).collect())
+    assert kilos(farm) == kilos(fresh_dir) + first[first.lot_id.notna()].kilos.sum()
 
 
 def test_load_incoming_fail_mode_writes_nothing(spark, fresh_dir):
     out = writes.load_incoming_harvests(spark, fresh_dir, mode="fail")
     assert out.count() == 0
-    assert writes.store_for(spark, fresh_dir).read("harvest_loads", SCHEMAS["harvest_loads"]).count() == 0
+    assert writes.farm_for(spark, fresh_dir).added("harvests").count() == 0
 
 
 def test_quarantine_reasons(spark, fresh_dir):
@@ -120,11 +124,15 @@ def test_audit_then_repair(spark, fresh_dir):
     assert audited.log_id.min() > stored_max
 
 
-def test_a_repair_after_an_audit_adds_nothing(spark, fresh_dir):
-    store = writes.store_for(spark, fresh_dir, "shared_log")
-    audited = writes.audit_sales(spark, fresh_dir, actor="loader@farm", store=store)
-    assert audited.count() == load_table(spark, fresh_dir, "sale_records").select("sale_id").distinct().count()
-    assert writes.repair_sale_audit(spark, fresh_dir, actor="loader@farm", store=store).count() == 0
+def test_jobs_of_one_farm_log_each_sale_once(spark, fresh_dir):
+    farm = writes.farm_for(spark, fresh_dir)
+    writes.load_sale_records(spark, fresh_dir, actor="loader@farm")
+    audited = writes.audit_sales(spark, fresh_dir, actor="audit@farm").toPandas()
+    streamed = streams.run_sale_audit(spark, fresh_dir, actor="stream@farm").toPandas()
+    assert writes.repair_sale_audit(spark, fresh_dir, actor="repair@farm", farm=farm).count() == 0
+    log = farm.added("sale_audit").toPandas()
+    assert log.sale_id.is_unique and log.log_id.is_unique and set(log.actor) == {"loader@farm", "audit@farm"}
+    assert sorted(audited.sale_id) == sorted(streamed.sale_id) == sorted(log.sale_id)
 
 
 def test_load_sale_records(spark, fresh_dir):
@@ -137,11 +145,11 @@ def test_load_sale_records(spark, fresh_dir):
            & s.amount.map(lambda a: a is None or a != a or abs(a) <= limit)
            & (s.payment_method.isna() | (s.payment_method.str.len() <= 50))]
     assert sorted(got.sale_id) == sorted(ok.sale_id)
-    store = writes.store_for(spark, fresh_dir)
-    audit = store.read("sales_audit", SCHEMAS["sale_audit"]).toPandas()
+    farm = writes.farm_for(spark, fresh_dir)
+    audit = farm.added("sale_audit").toPandas()
     assert sorted(audit.sale_id) == sorted(ok.sale_id)
     writes.load_sale_records(spark, fresh_dir, actor="loader@farm")
-    assert store.read("sales_audit", SCHEMAS["sale_audit"]).count() == len(audit)
+    assert farm.added("sale_audit").count() == len(audit)
 
 
 def test_dedupe_and_yield_facts_tables(spark, fresh_dir):
