@@ -2,8 +2,7 @@
 
 Text compresses best with a dictionary of its own language. Each language's dictionary is a sample of
 labelled text. A document is compressed with every dictionary, and the smallest result names the language.
-If the two smallest results are almost the same size, the document is rejected as undecided: within
-``MIN_MARGIN`` of each other, or of exactly the same size for a short text, where a byte is a large share.
+If the two smallest results are within ``MIN_MARGIN`` of each other, the document is rejected as undecided.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mateflow.llm.text import broadcast_small
+
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SHORT = 400  # bytes; shorter texts are compressed harder, so that a few words still make a difference
-MIN_MARGIN = 0.03  # of longer texts with a smaller margin, more than half got a wrong label
+MIN_MARGIN = 0.03  # of texts with a smaller margin, about half got a wrong label
 BLOCK = 4096  # longer texts are compressed in blocks, so that the dictionary counts all the way through long ones
 
 
@@ -29,21 +29,21 @@ def normalize(text: str) -> str:
     return f" {NOT_LETTERS.sub(' ', text.lower()).strip()} "
 
 
-def sample_text(labelled: DataFrame, texts: int = 256, chars: int = 1000, max_languages: int = 200) -> dict[str, str]:
+def sample_text(labelled: DataFrame, texts: int = 256, chars: int = 1000) -> dict[str, str]:
     """Text of each language in ``lang``, for its dictionary, the most frequent language first.
 
-    The sample is bounded: ``texts`` excerpts of ``chars`` characters for each of the ``max_languages``
-    languages with the most documents. Documents are dealt into as many slots by a hash of their id, and
+    The sample is bounded: ``texts`` excerpts of ``chars`` characters for each language, however many languages
+    there are. Documents are dealt into as many slots by a hash of their id, and
     the smallest hash of each slot is taken, so the same documents always give the same sample.
     """
     drawn = labelled.where("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("doc_id").alias("hash"))
     slots = drawn.groupBy("lang", F.pmod("hash", F.lit(texts)).alias("slot")).agg(
         F.min("hash").alias("hash"), F.count("*").alias("n"))
-    languages = slots.groupBy("lang").agg(F.sum("n").alias("docs")).orderBy(F.desc("docs"), "lang").limit(max_languages)
-    chosen = slots.join(F.broadcast(languages), "lang").select("lang", "docs", "hash")
+    languages = slots.groupBy("lang").agg(F.sum("n").alias("docs"))
+    chosen = slots.join(languages, "lang").select("lang", "docs", "hash")
     start = F.pmod("hash", F.greatest(F.length("text") - chars, F.lit(1))) + 1
-    rows = (drawn.join(F.broadcast(chosen), ["lang", "hash"])
+    rows = (drawn.join(broadcast_small(chosen, chosen.count()), ["lang", "hash"])
             .select("lang", "docs", "hash", F.substring("text", start.cast("int"), F.lit(chars)).alias("excerpt"))
             .dropDuplicates(["lang", "hash"]).orderBy(F.desc("docs"), "lang", "hash").collect())
     sample: dict[str, str] = {}
@@ -55,10 +55,9 @@ def sample_text(labelled: DataFrame, texts: int = 256, chars: int = 1000, max_la
 class CompressionClassifier:
     """Compares texts with dictionaries made from ``sample``, by language; the first ones win ties."""
 
-    def __init__(self, sample: dict[str, str], level: int = 3, short_level: int = 19):
+    def __init__(self, sample: dict[str, str], level: int = 3):
         self.languages = list(sample)
-        self.usual = [self._compressor(text, level) for text in sample.values()]
-        self.short = [self._compressor(text, short_level) for text in sample.values()]
+        self.compressors = [self._compressor(text, level) for text in sample.values()]
 
     @staticmethod
     def _compressor(text: str, level: int) -> zstandard.ZstdCompressor:
@@ -70,7 +69,7 @@ class CompressionClassifier:
         """Compressed size of the whole text with each dictionary."""
         data = normalize(text).encode()
         blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
-        return [sum(len(c.compress(b)) for b in blocks) for c in (self.short if len(data) < SHORT else self.usual)]
+        return [sum(len(c.compress(b)) for b in blocks) for c in self.compressors]
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """Language, score and margin.
@@ -108,13 +107,9 @@ def identify_languages(docs: DataFrame, sample: dict[str, str]) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, sample: dict[str, str], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows of ``docs`` whose language is clear: known, and by a margin of more than ``min_margin``.
-
-    For texts of less than ``SHORT`` bytes, one byte of difference is enough.
-    """
+    """The rows of ``docs`` whose language is clear: known, and by a margin of more than ``min_margin``."""
     found = language_column(sample)(F.col("text"))
-    least = F.when(F.octet_length("text") < SHORT, 0.0).otherwise(min_margin)
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["margin"] > least))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["margin"] > min_margin))
 
 
 def held_out(doc_id: Column) -> Column:

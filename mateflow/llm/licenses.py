@@ -53,7 +53,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """One row per license span: ``doc_id``, ``version``, ``label``, ``exact``, ``first_word``, ``cover``.
 
     ``cover`` is the share of the template's word runs found in the span. Diagonals up to ``max_shift``
-    words apart are merged, for notices only.
+    words apart are merged, for notices only. A run that a span holds several times counts once.
     """
     words = versioned(docs).select("doc_id", "version", words_of(F.col("text")).alias("words"))
     runs = words.select("doc_id", "version", F.posexplode(F.transform(
@@ -61,17 +61,16 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     # The templates are part of the program's settings: some hundred rows.
     templates = F.broadcast(template_runs(docs.sparkSession, phrases, notices))
     votes = (runs.join(templates, (F.xxhash64("found") == templates["run_hash"]) & (F.col("found") == templates["run"]))
-             .select("doc_id", "version", "template", "label", "exact", "runs", "t", (F.col("p") - F.col("t")).alias("diagonal"))
-             .distinct())
+             .select("doc_id", "version", "template", "label", "exact", "runs", "t", (F.col("p") - F.col("t")).alias("diagonal")))
     diagonals = (votes.groupBy("doc_id", "version", "template", "label", "exact", "runs", "diagonal")
-                 .agg(F.count("*").alias("votes")))
+                 .agg(F.collect_set("t").alias("found")))
     in_order = Window.partitionBy("doc_id", "version", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(in_order) > max_shift)
     spans = (diagonals.withColumn("apart", apart.cast("int"))
              .withColumn("span", F.sum("apart").over(in_order))
              .groupBy("doc_id", "version", "template", "label", "exact", "runs", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("first_word")))
-    cover = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"), F.min("diagonal").alias("first_word")))
+    cover = F.col("votes") / F.col("runs")
     return (spans.select("doc_id", "version", "label", "exact", F.greatest("first_word", F.lit(0)).alias("first_word"),
                          cover.alias("cover"))
             .where(F.when(F.col("exact"), F.col("cover") == 1.0).otherwise(F.col("cover") >= min_cover)))

@@ -37,6 +37,11 @@ def _iban(match: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), step) == 1
 
 
+def _value(match: Column) -> Column:
+    """What stands after the first colon or equals sign."""
+    return F.regexp_replace(match, "^[^:=]*[:=]", "")
+
+
 @dataclass(frozen=True)
 class Kind:
     """``sign``: a character that every match contains, so that texts without it are passed over quickly."""
@@ -64,6 +69,12 @@ BASE_KINDS = [
 MORE_KINDS = [
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
          _iban, "iban|account|bank|transfer"),
+    # A value that is given to a name like api_key or password. It must mix letters with digits, as generated secrets do.
+    Kind("secret", r"(?i)(?<![a-z])(?:api|access|secret|private|auth)?[_-]?(?:key|token|secret|passw(?:or)?d|pwd)[\"']?\s?[:=]\s?[\"']?[a-z0-9+/_.~!@#$%^&*-]{8,}+",
+         lambda m: _value(m).rlike("[0-9]") & _value(m).rlike("[A-Za-z]"), "login|credential|config|secret"),
+    # Forms in which well-known services issue keys, and the first line of a private key.
+    Kind("key", r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+"
+         r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)", lambda m: F.lit(True), "key|token|secret"),
     Kind("short_card", NUMBER, _card(13, 15), "card|visa|amex|credit|payment", needs_context=True),
 ]
 
@@ -104,8 +115,9 @@ def _listed(names: list[str]) -> Column:
 
 
 def summarize_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document the number of spans of each base kind, a digest of them, and all spans as text."""
+    """Per document the number of spans of each base kind, a digest of them, all spans as text, and their number."""
     base, more = [k.name for k in BASE_KINDS], [k.name for k in MORE_KINDS]
     return find_personal_data(docs).select(
         "doc_id", *[F.size(n).cast("bigint").alias(f"n_{n}") for n in base],
-        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(base + more).alias("spans"))
+        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(base + more).alias("spans"),
+        sum((F.size(n) for n in base + more), F.lit(0)).cast("bigint").alias("n_spans"))

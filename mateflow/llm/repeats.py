@@ -8,6 +8,10 @@ The surroundings of all repeated anchors are sorted twice, once reading on from
 back from it. Sorting is deep-shallow: multikey quicksort looks at the first ``SHALLOW`` bytes, and the
 groups that are still equal, with their long common prefixes, are ordered by blind tries. From the common
 prefixes of neighbours follows which passages are equal, and all but the earliest are removed.
+
+An anchor may be as common as a line that every third document holds. Where many documents have the same
+surroundings, each task settles its later ones itself and passes on only the earliest. The other surroundings of a
+crowded anchor are dealt out by more of their bytes, in ``PARTS`` parts for as many ranges of passages.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ WINDOW, GRAM = 100, 32
 BACK = WINDOW - GRAM  # how far before its anchor a passage may begin
 SHALLOW = 48
 BYTES_AT_ONCE = 2 << 20
+CROWDED, PARTS = 10_000, 8
+NO_ID = (1 << 63) - 1
 
 
 def _sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -75,27 +82,58 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, hashes = find_anchors(data, offsets)
             doc = np.searchsorted(offsets, places, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), rows.column("doc_id").take(pa.array(doc)),
-                 pa.array((places - offsets[doc]).astype(np.int32))], names=["gram", "doc_id", "place"])
+                [pa.array(hashes.view(np.int64)), *(rows.column(c).take(pa.array(doc)) for c in ("doc_id", "version")),
+                 pa.array((places - offsets[doc]).astype(np.int32))], names=["gram", "doc_id", "version", "place"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each of a document's repeated anchors; ``back`` of them stand before it."""
+    """The bytes around each of a document's repeated anchors; ``back`` of them stand before it.
+
+    A row stands for the passages that begin from ``low`` up to ``high`` bytes before the anchor. Rows that come later
+    than another with the same surroundings are settled: they have the ``place`` and end (``back``) of what to remove,
+    and no bytes.
+    """
+    bounds = np.linspace(0, BACK + 1, PARTS + 1).astype(np.int64)
     for batch in batches:
         for rows, data, offsets in _slices(batch, "text"):
             listed = rows.column("places")
             doc = np.repeat(np.arange(len(rows)), np.diff(listed.offsets.to_numpy()))
-            place = listed.flatten().to_numpy().astype(np.int64)
+            coded = listed.flatten().to_numpy().astype(np.int64)
+            place, crowded = coded >> 1, coded & 1 == 1
             back = np.minimum(place, BACK)
             begin = offsets[doc] + place - back
             length = np.minimum(begin + back + WINDOW, offsets[doc + 1]) - begin
-            ends = np.cumsum(length)
-            chosen = data[np.repeat(begin - (ends - length), length) + np.arange(length.sum())]
-            around = pa.Array.from_buffers(pa.binary(), len(place), [
-                None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(chosen)])
+
+            def cut(which: np.ndarray) -> pa.Array:
+                ends = np.cumsum(length[which])
+                chosen = data[np.repeat(begin[which] - (ends - length[which]), length[which]) + np.arange(length[which].sum())]
+                return pa.Array.from_buffers(pa.binary(), len(which), [
+                    None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(chosen)])
+
+            ids, versions = (rows.column(c).to_numpy()[doc] for c in ("doc_id", "version"))
+            same = cut(np.arange(len(place))).dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64) * (BACK + 1) + back
+            order = np.lexsort((place, versions, ids, same))
+            new = np.diff(same[order], prepend=-1) != 0
+            settled = order[~new]
+            first = order[new][np.cumsum(new) - 1][~new]
+            # A repeated row of the same document is no later than the other and has the same result.
+            settled = settled[(ids[settled] != ids[first]) | (versions[settled] != versions[first]) | (place[settled] != place[first])]
+
+            kept = order[new]
+            part = np.where(crowded[kept], PARTS, 1)
+            kept, turn = np.repeat(kept, part), np.arange(part.sum()) - np.repeat(np.cumsum(part) - part, part)
+            low = np.where(crowded[kept], bounds[turn], 0)
+            high = np.where(crowded[kept], bounds[turn + 1], BACK + 1)
+            some = (back[kept] >= low) & (length[kept] - back[kept] > WINDOW - high)
+            kept, low, high = kept[some], low[some], high[some]
+
+            none, at = np.zeros(len(settled), np.int64), np.concatenate([kept, settled])
+            start = place[settled] - back[settled]
+            whole = lambda a, b: pa.array(np.concatenate([a, b]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(doc)), pa.array(place.astype(np.int32)),
-                 pa.array(back.astype(np.int32)), around], names=["doc_id", "place", "back", "around"])
+                [pa.array(ids[at]), pa.array(versions[at]), whole(place[kept], start), whole(back[kept], start + length[settled]),
+                 whole(low, none), whole(high, none), pa.concat_arrays([cut(kept), pa.array([b""] * len(settled), pa.binary())])],
+                names=["doc_id", "version", "place", "back", "low", "high", "around"])
 
 
 def blind_trie_order(strings: list[bytes]) -> list[int]:
@@ -161,8 +199,8 @@ def _sorted_with_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[0], shared])
 
 
-def later_passages(doc_ids: np.ndarray, places: np.ndarray, back: np.ndarray, around: list[bytes]) -> Iterator[tuple[np.ndarray, int]]:
-    """For each distance before the anchor: the rows whose passage from there on occurs earlier as well."""
+def later_passages(age: np.ndarray, back: np.ndarray, low: np.ndarray, high: np.ndarray, around: list[bytes]) -> Iterator[tuple[np.ndarray, int]]:
+    """For each distance before the anchor: the rows whose passage from there on belongs to an older row as well."""
     n = len(around)
     length = np.fromiter(map(len, around), np.int64, n)
     begins = np.cumsum(length) - length
@@ -172,16 +210,14 @@ def later_passages(doc_ids: np.ndarray, places: np.ndarray, back: np.ndarray, ar
     on = np.where(ahead < (length - back)[:, None], data[np.minimum(anchor + ahead, len(data) - 1)], 0).astype(np.uint8)
     before = np.where(behind < back[:, None], data[np.maximum(anchor - 1 - behind, 0)], 0).astype(np.uint8)
 
-    age_order = np.lexsort((places, doc_ids))
-    older = np.concatenate([[False], (np.diff(doc_ids[age_order]) != 0) | (np.diff(places[age_order]) != 0)])
-    age = np.empty(n, np.int64)
-    age[age_order] = np.cumsum(older)  # repeated rows are equally old, so none is later than the other
+    age_order = np.argsort(age)
     (on_order, on_shared), (before_order, before_shared) = _sorted_with_prefixes(on), _sorted_with_prefixes(before)
     same_on, same_before = np.empty(n, np.int64), np.empty(n, np.int64)
     for distance in range(BACK + 1):
         same_on[on_order] = np.cumsum(on_shared < WINDOW - distance)
         same_before[before_order] = np.cumsum(before_shared < distance)
-        whole = age_order[((back >= distance) & (length - back >= WINDOW - distance))[age_order]]
+        asked = (low <= distance) & (distance < high) & (back >= distance) & (length - back >= WINDOW - distance)
+        whole = age_order[asked[age_order]]
         _, first, which = np.unique(same_on[whole] * (n + 1) + same_before[whole], return_index=True, return_inverse=True)
         yield whole[age[whole] > age[whole[first]][which]], distance
 
@@ -192,11 +228,19 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not gathered:
         return
     table = pa.Table.from_batches(gathered)
-    doc_ids, places, back = (table.column(c).to_numpy() for c in ("doc_id", "place", "back"))
+    unsettled = pc.greater(pc.binary_length(table.column("around")), 0)
+    settled, table = table.filter(pc.invert(unsettled)), table.filter(unsettled)
+    names = ["doc_id", "version", "begin", "end"]
+    yield from settled.select(["doc_id", "version", "place", "back"]).rename_columns(names).to_batches()
+    doc_ids, versions, places, back, low, high = (table.column(c).to_numpy() for c in ("doc_id", "version", "place", "back", "low", "high"))
+    order = np.lexsort((places, versions, doc_ids))
+    older = np.any([np.diff(c[order], prepend=c[order[:1]]) != 0 for c in (doc_ids, versions, places)], axis=0)
+    age = np.empty(len(order), np.int64)
+    age[order] = np.cumsum(older)  # repeated rows are equally old, so none is later than the other
     first = np.full(len(places), BACK + 1)  # smallest and largest distance of a run of repeated passages
     last = np.full(len(places), -2)
     out = []
-    for rows, distance in later_passages(doc_ids, places, back, table.column("around").to_pylist()):
+    for rows, distance in later_passages(age, back, low, high, table.column("around").to_pylist()):
         new = rows[last[rows] != distance - 1]
         ended = new[last[new] >= 0]
         out.append((ended, first[ended], last[ended]))
@@ -206,8 +250,8 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     out.append((rest, first[rest], last[rest]))
     rows, near, far = (np.concatenate(c) for c in zip(*out, strict=True))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids[rows]), pa.array((places[rows] - far).astype(np.int32)),
-         pa.array((places[rows] - near + WINDOW).astype(np.int32))], names=["doc_id", "begin", "end"])
+        [pa.array(doc_ids[rows]), pa.array(versions[rows]), pa.array((places[rows] - far).astype(np.int32)),
+         pa.array((places[rows] - near + WINDOW).astype(np.int32))], names=names)
 
 
 def cut_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -246,22 +290,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``. Every row gives one row;
     rows that repeat an id with the same text aren't repeats of each other and get the same result.
 
+    Rows that share an id but not the text are documents of their own, in an order that depends on their texts;
+    documents without an id come after all others.
+
     Whole copies are found first, by a hash of the text, and take no further part. A task then sorts the
     surroundings of the anchors dealt to it.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    digests = texts.where(F.octet_length("text") >= WINDOW).select("doc_id", F.sha2("text", 256).alias("digest"))
+    one = ["doc_id", "version"]
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"))
+    digests = texts.where(F.octet_length("text") >= WINDOW).select(*one, F.sha2("text", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = digests.join(originals, "digest").where("doc_id != original").select("doc_id", F.lit(True).alias("copy")).distinct()
+    copies = digests.join(originals, "digest").where("doc_id != original").select(*one, F.lit(True).alias("copy")).distinct()
 
-    anchors = texts.mapInArrow(_anchor_rows, "gram bigint, doc_id bigint, place int")
+    anchors = texts.mapInArrow(_anchor_rows, "gram bigint, doc_id bigint, version bigint, place int")
+    coded = F.col("place") * 2 + (F.col("n") > CROWDED).cast("int")
     repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
-                .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+                .groupBy(*one).agg(F.collect_set(coded).alias("places")))
     # Left joins here and below, so that the texts are dealt out by id once, for both.
-    around = (texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left_anti")
-              .mapInArrow(_surroundings, "doc_id bigint, place int, back int, around binary"))
-    ranges = (around.repartition(F.expr(f"substring(around, back + 1, {GRAM})"))
-              .mapInArrow(_repeated_ranges, "doc_id bigint, begin int, end int")
-              .groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
-    return (texts.join(ranges, "doc_id", "left").join(copies, "doc_id", "left")
-            .mapInArrow(_digests, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+    around = (texts.join(repeated, one, "left").join(copies, one, "left_anti")
+              .mapInArrow(_surroundings, "doc_id bigint, version bigint, place int, back int, low int, high int, around binary"))
+    # What all passages of a row have in common; a settled row can go anywhere.
+    shared = F.expr(f"if(length(around) = 0, cast(concat(doc_id, '-', place) as binary), substring(around, back + 1 - low, {WINDOW + 1} - high + low))")
+    ranges = (around.repartition(shared).mapInArrow(_repeated_ranges, "doc_id bigint, version bigint, begin int, end int")
+              .groupBy(*one).agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
+    return (texts.join(ranges, one, "left").join(copies, one, "left")
+            .mapInArrow(_digests, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))

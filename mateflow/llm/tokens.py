@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id bigint, part int, first bigint, n_tokens int, ids array<int>"
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 4 << 20
 
 PARQUET_LAYOUT = {
     "parquet.writer.version": "v2",  # delta encoding for numbers without a dictionary
@@ -51,25 +52,51 @@ class WordEncoder:
 
     def __init__(self, tokenizer, end_id: int, remember: int = 500_000):
         self.tokenizer, self.end_id, self.remember = tokenizer, end_id, remember
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # forgotten, except for words that come up again, once ``recent`` is full
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.recent) > self.remember // 2:
             self.recent, self.older = {}, self.recent
-        for w in words:
-            if w in self.older:
-                self.recent[w] = self.older.pop(w)
-        new = [w for w in words if w not in self.recent]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.recent[w] = array("i", e.ids).tobytes()
-        return [self.recent[w] for w in words]
+        found = list(map(self.recent.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = self.older.pop(words[i], None)
+            if found[i] is None:
+                new.append(i)
+            else:
+                self.recent[words[i]] = found[i]
+        for i, ids in zip(new, self._encode([words[i] for i in new]), strict=True):
+            found[i] = self.recent[words[i]] = ids
+        return found
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words of letters alone are encoded many at a time and told apart by their last ids."""
+        alone = [w for w in words if not w.isalpha()]
+        together = [list(some) for some in batched((w for w in words if w.isalpha()), 1000)]
+        coded: dict[str, bytes] = {}
+        for some, e in zip(together, self.tokenizer.encode_batch_fast(list(map(" ".join, together)), add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, np.int32)
+            ends = (4 * np.nonzero(self.ends_word[ids])[0] + 4).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                coded.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            else:  # the tokenizer doesn't take some character for a letter
+                alone += some
+        for w, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            coded[w] = array("i", e.ids).tobytes()
+        return [coded[w] for w in words]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text begins in it (one more entry for the end)."""
         spaced = pc.replace_substring(texts.fill_null(""), "\n", " ")
-        # "word, " and "word , " have the same ids, and the second has fewer distinct words.
-        spaced = pc.replace_substring_regex(spaced, r"(\pL)([.,]) ", r"\1 \2 ")
+        # "word, " and "word , " have the same ids, and the second has fewer distinct words. Only after a capital dotted I
+        # they differ: its small form ends with a mark that isn't a letter and joins what follows.
+        spaced = pc.replace_substring_regex(spaced, r"([^\PL\x{130}])([.,]) ", r"\1 \2 ")
         words = pc.split_pattern(spaced, " ")
         flat = words.flatten()  # the vocabulary ignores case, but a special token's name doesn't
         coded = pc.if_else(pc.match_substring(flat, "<|"), flat, pc.ascii_lower(flat)).dictionary_encode()

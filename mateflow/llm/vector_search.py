@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from mateflow.session import checkpoint_root
 
-QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 1024, 8192
+QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 32_768, 16_384  # that meet in a task, some MB each
+ROWS_AT_ONCE = 512  # queries whose scores are held at the same time
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 
@@ -95,7 +96,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, scale:
         """Every block of queries, which know where their interval begins, with every block of candidates."""
         blocks = (ends.withColumn("query_block", block(query_blocks))
                   .withColumn("vector_block", every(vector_blocks)).groupBy(*keys))
-        return blocks.cogroup(candidates).applyInArrow(lambda q, c: function(q, c), schema)
+        in_turn = lambda q, c: pa.concat_tables(function(q.slice(at, ROWS_AT_ONCE), c) for at in range(0, max(q.num_rows, 1), ROWS_AT_ONCE))
+        return blocks.cogroup(candidates).applyInArrow(in_turn, schema)
 
     # All scores lie within half of 2 ** bits around 0; each pass settles the next BIN_BITS bits.
     bits = math.log2(max(1.0, longest * (scale * float(highest or 0) + 1) ** 2)) + 1

@@ -37,3 +37,14 @@ def test_documents_without_an_id_are_mixed_one_by_one(spark):
     mixed = corpus_pipeline.mix_by_source(spark, docs, "")
     taken = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert mixed.columns == docs.columns and [taken[s] for s in ("s0", "s1", "s2")] == [200, 83, 167]
+
+
+def test_columns_and_empty_tables_pass_through(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    for name in ("target", "rank", "chance", "boost", "copies", "size", "version", "row"):
+        docs = docs.withColumn(name, docs["doc_id"])
+    mixed = corpus_pipeline.mix_by_source(spark, docs, small_dir)
+    assert mixed.columns == docs.columns and mixed.count() == mixed.where("target = doc_id and boost = doc_id and row = doc_id").count() > docs.count()
+    none = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, small_dir).count() == 0
