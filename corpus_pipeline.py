@@ -51,9 +51,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Give each source its share: leave out some of its documents, or repeat them."""
-    keyed = with_key(docs).withColumnsRenamed({"doc_id": "_doc_id", "_key": "doc_id"})
-    mixed = mixing.mix_sources(keyed).where("copies > 0").drop("doc_id").withColumnRenamed("_doc_id", "doc_id")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # Whole rows travel in one column, so that no name in them can clash with those that the mix works with.
+    keyed = with_key(docs).select(F.col("_key").alias("doc_id"), "source", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mixing.mix_sources(keyed).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def write_training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
