@@ -228,6 +228,7 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not gathered:
         return
     table = pa.Table.from_batches(gathered)
+    del gathered, batches
     unsettled = pc.greater(pc.binary_length(table.column("around")), 0)
     settled, table = table.filter(pc.invert(unsettled)), table.filter(unsettled)
     names = ["doc_id", "version", "begin", "end"]
@@ -298,21 +299,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     one = ["doc_id", "version"]
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"))
+                        F.hash(F.coalesce("text", F.lit(""))).alias("version"))
     digests = texts.where(F.octet_length("text") >= WINDOW).select(*one, F.sha2("text", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
     copies = digests.join(originals, "digest").where("doc_id != original").select(*one, F.lit(True).alias("copy")).distinct()
 
-    anchors = texts.mapInArrow(_anchor_rows, "gram bigint, doc_id bigint, version bigint, place int")
+    anchors = texts.mapInArrow(_anchor_rows, "gram bigint, doc_id bigint, version int, place int")
     coded = F.col("place") * 2 + (F.col("n") > CROWDED).cast("int")
     repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
                 .groupBy(*one).agg(F.collect_set(coded).alias("places")))
     # Left joins here and below, so that the texts are dealt out by id once, for both.
     around = (texts.join(repeated, one, "left").join(copies, one, "left_anti")
-              .mapInArrow(_surroundings, "doc_id bigint, version bigint, place int, back int, low int, high int, around binary"))
+              .mapInArrow(_surroundings, "doc_id bigint, version int, place int, back int, low int, high int, around binary"))
     # What all passages of a row have in common; a settled row can go anywhere.
     shared = F.expr(f"if(length(around) = 0, cast(concat(doc_id, '-', place) as binary), substring(around, back + 1 - low, {WINDOW + 1} - high + low))")
-    ranges = (around.repartition(shared).mapInArrow(_repeated_ranges, "doc_id bigint, version bigint, begin int, end int")
+    ranges = (around.repartition(shared).mapInArrow(_repeated_ranges, "doc_id bigint, version int, begin int, end int")
               .groupBy(*one).agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
     return (texts.join(ranges, one, "left").join(copies, one, "left")
             .mapInArrow(_digests, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
