@@ -25,6 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mateflow.llm.text import broadcast_small
+from mateflow.session import checkpoint_root
+
 WINDOW, GRAM = 100, 32
 BACK = WINDOW - GRAM  # how far before its anchor a passage may begin
 SHALLOW = 48
@@ -300,6 +303,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one = ["doc_id", "version"]
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.hash(F.coalesce("text", F.lit(""))).alias("version"))
+    # Nearly all ids belong to one text. Only the others need a version to be told apart by, which costs space in every row.
+    checkpoint_root(docs.sparkSession)
+    shared_ids = (texts.groupBy("doc_id").agg(F.min("version").alias("low"), F.max("version").alias("high"))
+                  .where("low != high").select("doc_id", F.lit(True).alias("is_shared")).checkpoint())
+    texts = texts.join(broadcast_small(shared_ids, shared_ids.count()), "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("is_shared"), F.col("version")).otherwise(0).alias("version"))
     digests = texts.where(F.octet_length("text") >= WINDOW).select(*one, F.sha2("text", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
     copies = digests.join(originals, "digest").where("doc_id != original").select(*one, F.lit(True).alias("copy")).distinct()
