@@ -12,7 +12,7 @@ import datetime as dt
 import inspect
 import sys
 
-from mateflow.plans import reports, writes
+from mateflow.plans import loads, reports, writes
 from mateflow.session import build_session
 from mateflow.streaming import jobs as streams
 
@@ -20,7 +20,7 @@ from mateflow.streaming import jobs as streams
 def available_jobs() -> dict:
     """Every public job taking (spark, tables_dir, ...) and returning a DataFrame, by name."""
     found = {}
-    for module in (reports, writes, streams):
+    for module in (reports, writes, loads, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
