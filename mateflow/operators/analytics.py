@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mateflow.functions import completed_years, days_between, fold_description, month_start, month_text, per_hectare
 from mateflow.operators.common import one_per_key, with_known_flag
-from mateflow.operators.ranks import exact_median_by_group
+from mateflow.operators.ranks import ranked_within, with_group_median
 
 
 def unsold_harvests(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
@@ -47,9 +47,8 @@ def worker_yearly_ranking(harvests: DataFrame, workers: DataFrame) -> DataFrame:
                 .groupBy(F.year("harvested_on").alias("year"), "worker_id")
                 .agg(F.sum("kilos").alias("total_kilos"), F.count(F.lit(1)).alias("harvest_count"))
                 .join(workers.select("worker_id").distinct(), "worker_id", "left_semi"))
-    by_kilos = Window.partitionBy("year").orderBy(F.desc_nulls_last("total_kilos"))
-    return per_year.select("year", "worker_id", "total_kilos", "harvest_count",
-                           F.rank().over(by_kilos).cast("int").alias("rank"))
+    return ranked_within(per_year, "year", "total_kilos", width=1000).select(
+        "year", "worker_id", "total_kilos", "harvest_count", "rank")
 
 
 def top_lots_by_yield(lots: DataFrame, harvests: DataFrame, top: int = 10) -> DataFrame:
@@ -203,8 +202,7 @@ def price_outlier_sales(sales: DataFrame, deliveries: DataFrame, factor: float =
     priced = (s.join(d, "delivery_id", "inner")
               .select("sale_id", F.year("sold_on").alias("year"),
                       (F.col("amount").cast("double") / F.col("kilos_delivered")).alias("price")))
-    medians = exact_median_by_group(priced, "year", "price", "sale_id").withColumnRenamed("median", "median_price")
-    return (priced.join(medians, "year", "inner")
+    return (with_group_median(priced, "year", "price", "sale_id").withColumnRenamed("median", "median_price")
             .where((F.col("price") > F.col("median_price") * factor) | (F.col("price") < F.col("median_price") / factor))
             .select("sale_id", "year", "price", "median_price",
                     (F.col("price") / F.col("median_price")).alias("ratio")))

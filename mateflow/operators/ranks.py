@@ -50,20 +50,56 @@ def assign_ids(df: DataFrame, order: list[str | Column], id_col: str, after: int
     return ordered_positions(df, order, id_col, start=base + 1)
 
 
-def exact_median_by_group(df: DataFrame, group: str, value: str, tiebreak: str | None = None) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count).
-
-    Values are ranked globally in (group, value, tiebreak) order; per group only the first position and
-    the count are aggregated, and the one or two middle rows are fetched by position. ``tiebreak`` should
-    be a unique column (an id): it makes the order total, so the range partitioner can split even a value
-    repeated a very large number of times. No group is ever gathered in one task, however large it is.
-    """
+def _by_value(df: DataFrame, group: str, value: str, tiebreak: str | None) -> DataFrame:
+    """The rows with a value, numbered in (group, value, tiebreak) order, and stored."""
     cols = [group, value] + ([tiebreak] if tiebreak else [])
     order = [F.col(group).asc_nulls_first(), F.col(value).asc()] + ([F.col(tiebreak).asc()] if tiebreak else [])
-    ranked = ordered_positions(df.select(*cols).where(F.col(value).isNotNull()), order, "_pos")
+    return ordered_positions(df.select(*cols).where(F.col(value).isNotNull()), order, "_pos")
+
+
+def _middle(ranked: DataFrame, group: str, value: str) -> DataFrame:
     stats = ranked.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     middle = stats.select(group, F.explode(F.array_distinct(F.array(
         F.col("_start") + F.floor((F.col("_n") - 1) / 2).cast("bigint"),
         F.col("_start") + F.floor(F.col("_n") / 2).cast("bigint")))).alias("_pos"))
     return (ranked.join(middle.drop(group), "_pos", "left_semi")
             .groupBy(group).agg(F.avg(value).alias("median")))
+
+
+def exact_median_by_group(df: DataFrame, group: str, value: str, tiebreak: str | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for an even count).
+
+    Values are ranked globally in (group, value, tiebreak) order; per group only the first position and
+    the count are aggregated, and the one or two middle rows are fetched by position. ``tiebreak`` should
+    be a unique column (an id): it makes the order total, so the range partitioner can split even a value
+    repeated a very large number of times. No group is ever gathered in one task, however large it is.
+    """
+    return _middle(_by_value(df, group, value, tiebreak), group, value)
+
+
+def with_group_median(df: DataFrame, group: str, value: str, tiebreak: str) -> DataFrame:
+    """``group``, ``value`` and ``tiebreak`` of all rows with a value, and the exact ``median`` of their group.
+
+    Works like ``exact_median_by_group`` and returns the rows that it stored, so ``df`` is computed once.
+    """
+    ranked = _by_value(df, group, value, tiebreak)
+    medians = _middle(ranked, group, value).withColumnRenamed(group, "_group")
+    return ranked.join(medians, F.col(group).eqNullSafe(F.col("_group"))).drop("_pos", "_group")
+
+
+def ranked_within(df: DataFrame, group: str, value: str, width: int) -> DataFrame:
+    """Add ``rank``: 1 + the rows of the same ``group`` with a strictly larger whole-number ``value``; nulls come last.
+
+    This is ``rank()`` over the group, shared out over many tasks: rows are ranked among those of the same
+    ``width`` values, and the rows in higher intervals, counted per interval, are added.
+    """
+    rows = df.withColumn("_interval", F.floor(F.col(value) / width))
+    among = Window.partitionBy(group, "_interval").orderBy(F.col(value).desc_nulls_last())
+    higher = (Window.partitionBy("_group").orderBy(F.col("_of").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    above = (rows.groupBy(F.col(group).alias("_group"), F.col("_interval").alias("_of")).agg(F.count("*").alias("_n"))
+             .select("_group", "_of", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above")))
+    return (rows.withColumn("rank", F.rank().over(among))
+            .join(above, F.col(group).eqNullSafe(F.col("_group")) & F.col("_interval").eqNullSafe(F.col("_of")))
+            .withColumn("rank", (F.col("rank") + F.col("_above")).cast("int"))
+            .drop("_interval", "_group", "_of", "_above"))

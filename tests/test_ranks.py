@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from mateflow.operators.ranks import assign_ids, exact_median_by_group, ordered_positions
+from mateflow.operators.ranks import (assign_ids, exact_median_by_group, ordered_positions, ranked_within,
+                                      with_group_median)
 
 
 def _rows(spark, n=5000, seed=3):
@@ -47,3 +48,18 @@ def test_exact_median_matches_numpy(spark):
     assert set(got) == set(expected)
     for g, m in expected.items():
         assert got[g] == m
+
+
+def test_every_row_gets_the_median_of_its_group(spark):
+    df, pdf = _rows(spark, n=2000)
+    df = df.unionByName(spark.createDataFrame([(9001, None, 1.0), (9002, None, 2.0), (9003, 5, None)], df.schema))
+    got = with_group_median(df, "g", "v", "id").toPandas().set_index("id")
+    assert len(got) == 2002 and got.loc[9001, "median"] == got.loc[9002, "median"] == 1.5
+    assert (got.loc[pdf.id, "median"].to_numpy() == pdf.groupby("g").v.transform("median").to_numpy()).all()
+
+
+def test_ranks_within_groups_equal_a_window(spark):
+    df, _ = _rows(spark, n=2000)
+    df = df.unionByName(spark.createDataFrame([(9001, 5, None), (9002, 5, None), (9003, None, 1.0), (9004, 5, -3.0)], df.schema))
+    expected = df.selectExpr("*", "rank() OVER (PARTITION BY g ORDER BY v DESC NULLS LAST) AS rank")
+    assert sorted(map(str, ranked_within(df, "g", "v", width=7).collect())) == sorted(map(str, expected.collect()))
