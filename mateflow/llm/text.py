@@ -52,3 +52,9 @@ def scratch_path(spark, purpose: str) -> str:
     """A new folder name in the cluster's shared checkpoint folder."""
     import uuid
     return f"{checkpoint_root(spark)}/mateflow_llm/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark, path: str) -> None:
+    """Remove a folder that this run wrote under a name from ``scratch_path`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from mateflow.session import checkpoint_root
 from tests.llm.conftest import prose
 
 
@@ -17,7 +18,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, odd_dir):
 
 
 def test_run(spark, small_dir):
+    folder = os.path.join(checkpoint_root(spark), "mateflow_llm")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     result = corpus_pipeline.run(spark, small_dir)
+    stages = [name for name in set(os.listdir(folder)) - before if name.startswith("stage-")]
+    assert len(stages) == 1 and stages[0].startswith("stage-tokens")
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 0
 
 
