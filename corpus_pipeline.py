@@ -2,7 +2,8 @@
 
 ``run(spark, tables_dir)`` takes the table ``documents`` through all of ``STAGES``. Each stage works on what
 the one before it kept, and its result is stored before the next one begins, so a failure repeats one stage
-at most. A stage is a function of the session, the documents and the folder of tables.
+at most. Once the next stage is stored too, that copy of the documents is removed. A stage is a function of
+the session, the documents and the folder of tables.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mateflow.llm import contamination, language, mixing, near_duplicates, tokens
-from mateflow.llm.text import scratch_path
+from mateflow.llm.text import remove_scratch, scratch_path
 from mateflow.sources.tables import table_path
 
 
@@ -75,9 +76,11 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages in order, from the table ``documents`` to the positions of its tokens."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs, before = spark.read.parquet(table_path(tables_dir, "documents")), None
     for name, stage in STAGES:
         path = scratch_path(spark, f"stage-{name.replace(' ', '-')}")
         stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            remove_scratch(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
