@@ -47,15 +47,21 @@ def unsold_stock_by_month(deliveries: DataFrame, sales: DataFrame, start: dt.dat
                     F.when(F.col("delivery_count") > 0, F.col("oldest")).alias("oldest_delivered_on")))
 
 
-def days_after(work: DataFrame, by: list[str], days: int) -> DataFrame:
-    """For each group, every ``day`` on or at most ``days`` days after a ``done_on``, with the last such ``done_on``.
+def after_work(rows: DataFrame, work: DataFrame, by: list[str], extra: list[str], days: int) -> DataFrame:
+    """``rows`` whose ``day`` is on or at most ``days`` days after a ``done_on`` of the same group, with the last such ``done_on``.
 
-    Each day occurs once per group, so a join on it repeats no row however often the work was done.
+    Groups are told apart by the columns ``by``, which both sides have, and by ``extra``, which only ``work`` has. What
+    precedes a day by so little stands in the day's own period of ``days + 1`` days or in the one before. So ``work``
+    needs one row per group and period, however long the time after it.
     """
-    following = F.lead("done_on").over(Window.partitionBy(*by).orderBy("done_on"))
-    end = F.least(F.date_add("done_on", days), F.date_sub(following, 1))
-    return (work.select(*by, "done_on").distinct().withColumn("_end", end)
-            .select(*by, "done_on", F.explode(F.sequence("done_on", "_end")).alias("day")))
+    period = lambda day: F.floor(F.unix_date(day) / (days + 1))
+    nearby = (work.select(*by, *extra, "done_on", F.explode(F.array(period(F.col("done_on")), period(F.col("done_on")) + 1)).alias("_period"))
+              .groupBy(*by, *extra, "_period").agg(F.collect_set("done_on").alias("_done")))
+    # Planners foresee neither the periods nor the lists in them, so this side isn't left to be broadcast by an estimate.
+    nearby = nearby.hint("merge")
+    before = F.filter("_done", lambda done: done.between(F.date_sub("day", days), F.col("day")))
+    return (rows.withColumn("_period", period(F.col("day"))).join(nearby, [*by, "_period"])
+            .withColumn("done_on", F.array_max(before)).where(F.col("done_on").isNotNull()).drop("_period", "_done"))
 
 
 def treatment_recall(tasks: DataFrame, harvests: DataFrame, deliveries: DataFrame, sales: DataFrame, waiting_days: int,
@@ -70,9 +76,8 @@ def treatment_recall(tasks: DataFrame, harvests: DataFrame, deliveries: DataFram
         named = named | F.contains(F.col("_text"), comparable(F.lit(text)))
     treated = (tasks.where(F.col("lot_id").isNotNull() & F.col("done_on").isNotNull() & F.col("description").isNotNull())
                .select("lot_id", "done_on", "description").distinct().withColumn("_text", comparable(F.col("description"))).where(named))
-    affected = (one_per_key(harvests, "harvest_id", "lot_id", "harvested_on")
-                .join(days_after(treated, ["lot_id"], waiting_days).withColumnsRenamed({"day": "harvested_on", "done_on": "treated_on"}),
-                      ["lot_id", "harvested_on"]))
+    picked = one_per_key(harvests, "harvest_id", "lot_id", "harvested_on").withColumnRenamed("harvested_on", "day")
+    affected = after_work(picked, treated, ["lot_id"], [], waiting_days).withColumnsRenamed({"day": "harvested_on", "done_on": "treated_on"})
     return (one_per_key(sales, "sale_id", "delivery_id", "buyer_id", "sold_on")
             .join(one_per_key(deliveries, "delivery_id", "harvest_id"), "delivery_id").join(affected, "harvest_id")
             .select("sale_id", "buyer_id", "sold_on", "harvest_id", "lot_id", "harvested_on", "treated_on"))
@@ -92,7 +97,7 @@ def harvests_after_field_work(tasks: DataFrame, harvests: DataFrame, days: int)
     compared = picked.join(usual, "_season").select("lot_id", F.col("harvested_on").alias("day"), (F.col("kilos") > F.col("median")).alias("above"))
     # Harvests of one lot and day follow the same work, so they are counted together before they meet it.
     per_day = compared.groupBy("lot_id", "day").agg(F.count("*").alias("n"), F.count_if("above").alias("n_above"))
-    return (per_day.join(days_after(done, ["lot_id", "work"], days), ["lot_id", "day"])
+    return (after_work(per_day, done, ["lot_id"], ["work"], days)
             .groupBy("work").agg(F.sum("n").alias("harvest_count"), F.sum("n_above").alias("above_count"))
             .withColumn("above_share", F.col("above_count") / F.col("harvest_count")))
 

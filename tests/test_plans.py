@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -71,3 +72,11 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(harvested_on), GreaterThan(harvested_on," in plan
     plan = _plan(reports.production_by_lot(spark, small_dir))
     assert "ReadSchema: struct<harvest_id:bigint,lot_id:bigint,kilos:int>" in plan
+
+
+@pytest.mark.parametrize("name", ["treatment_recall", "harvests_after_field_work"])
+def test_days_after_work_are_never_broadcast(spark, small_dir, name):
+    """Each piece of work covers many days, which the planner's estimates leave out."""
+    plan = _plan(getattr(reports, name)(spark, small_dir))
+    assert re.search(r"SortMergeJoin\S*\nLeft keys \[2\]: \[lot_id", plan), plan
+    assert not re.search(r"BroadcastHashJoin\S*\nLeft keys \[2\]", plan), plan
