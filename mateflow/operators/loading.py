@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mateflow.functions import canonical_role, char_length
 from mateflow.operators.common import with_known_flag
 from mateflow.operators.ranks import assign_ids
-from mateflow.sources.schemas import AMOUNT_MAX, AMOUNT_MIN
+from mateflow.sources.schemas import AMOUNT_MAX, AMOUNT_MIN, FOREIGN_KEYS, TABLE_KEYS, TEXT_BOUNDS
 
 MODES = ("quarantine", "fail")
 
@@ -168,21 +168,28 @@ def logged_at(at: dt.datetime | None) -> Column:
     return F.date_trunc("second", ts).cast("timestamp_ntz")
 
 
+def _new_entry(actor: str | None, at: dt.datetime | None) -> list[Column]:
+    who = F.lit(actor) if actor is not None else F.current_user()
+    return [F.lit("INSERT").alias("action"), who.alias("actor"), logged_at(at).alias("logged_at")]
+
+
+def _sales_to_log(sale_ids: DataFrame) -> DataFrame:
+    return sale_ids.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
+
+
 def audit_entries(sale_ids: DataFrame, actor: str | None = None, at: dt.datetime | None = None) -> DataFrame:
     """One INSERT audit row per distinct sale id, without a log id yet.
 
     ``actor`` defaults to the session user, as the insert trigger records the connected account.
     """
-    who = F.lit(actor) if actor is not None else F.current_user()
-    distinct = sale_ids.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
-    return distinct.select("sale_id", F.lit("INSERT").alias("action"), who.alias("actor"), logged_at(at).alias("logged_at"))
+    return _sales_to_log(sale_ids).select("sale_id", *_new_entry(actor, at))
 
 
 def audit_rows(sale_ids: DataFrame, after_log_id: int | Column, actor: str | None = None,
                at: dt.datetime | None = None) -> DataFrame:
     """Audit rows with consecutive log ids after ``after_log_id``."""
-    numbered = assign_ids(audit_entries(sale_ids, actor, at), [F.col("sale_id").asc()], "log_id", after_log_id)
-    return numbered.select("log_id", "sale_id", "action", "actor", "logged_at")
+    numbered = assign_ids(_sales_to_log(sale_ids), [F.col("sale_id").asc()], "log_id", after_log_id)
+    return numbered.select("log_id", "sale_id", *_new_entry(actor, at))
 
 
 def max_id(*frames_and_cols: tuple[DataFrame, str]) -> int:
@@ -198,7 +205,42 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
 
 __all__ = ["MODES", "accepted_incoming", "incoming_rejections", "accepted_sales",
            "sale_rejections", "accepted_tasks", "task_rejections", "migrated_workers", "worker_rejections",
-           "audit_entries", "audit_rows", "logged_at", "max_id", "unseen", "batch_rejections"]
+           "audit_entries", "audit_rows", "logged_at", "max_id", "unseen", "batch_rejections", "linked_rejections"]
+
+
+def value_rules(table: str, as_of: dt.date | None = None) -> list[tuple[str, Column]]:
+    """The declared rules that a row of ``table`` keeps or breaks by its own values: reasons and 'rule broken' conditions."""
+    rules = [(f"{column}_too_long", char_length(F.col(column)) > bound) for t, column, bound in TEXT_BOUNDS if t == table]
+    if table in ("sale_records", "sales"):
+        rules.append(("amount_out_of_range", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
+                      | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
+    if table == "workers":
+        rules.append(("role_not_in_domain", canonical_role(F.col("role")).isNull()))
+    if table == "harvests" and as_of is not None:
+        rules.append(("future_harvest", F.col("harvested_on") > F.lit(as_of)))
+    return rules
+
+
+def linked_rejections(rows: DataFrame, table: str, parents: dict[str, DataFrame], as_of: dt.date | None = None) -> DataFrame:
+    """Every declared rule that rows of ``table`` break when all tables are loaded together, parents first.
+
+    ``parents`` gives each parent table's keys once, as ``key``, and whether the row was ``stored``. Returns the table's
+    key, ``reason`` and ``inherited``: whether the rule is only broken because the parent was rejected. Rows may come
+    repeatedly. Only keys take part in the joins, and only rejected rows are freed of copies.
+    """
+    key = TABLE_KEYS[table]
+    fault = lambda broken, reason, inherited: F.when(F.coalesce(broken, F.lit(False)), F.struct(F.lit(reason).alias("reason"), inherited.alias("inherited")))
+    own = F.array_compact(F.array(*[fault(broken, reason, F.lit(False)) for reason, broken in
+                                    [("null_key", F.col(key).isNull()), *value_rules(table, as_of)]]))
+    links = [(fk, parent) for child, fk, parent in FOREIGN_KEYS if child == table and parent in parents]
+    checked = rows.select(key, *[fk for fk, _ in links], own.alias("_faults"))
+    for fk, parent in links:
+        known = parents[parent].select(F.col("key").alias("_key"), F.col("stored").alias("_stored"))
+        unknown = F.array_compact(F.array(fault(F.col(fk).isNotNull() & ~F.coalesce("_stored", F.lit(False)), f"unknown_{fk}",
+                                                F.col("_stored").isNotNull())))
+        checked = (checked.join(known, F.col(fk) == F.col("_key"), "left").withColumn("_faults", F.concat("_faults", unknown))
+                   .drop(fk, "_key", "_stored"))
+    return checked.select(key, F.explode("_faults").alias("_fault")).select(key, "_fault.reason", "_fault.inherited").distinct()
 
 
 def batch_rejections(batch: DataFrame, table: str, parents: dict[str, DataFrame],
@@ -210,7 +252,6 @@ def batch_rejections(batch: DataFrame, table: str, parents: dict[str, DataFrame]
     ``parents``), its text bounds, the money range, the worker-role list, and for harvests no harvest day
     after ``as_of``. Parents that are not given are not checked.
     """
-    from mateflow.sources.schemas import FOREIGN_KEYS, TABLE_KEYS, TEXT_BOUNDS
     key = TABLE_KEYS[table]
     counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     flagged = batch.join(counts, batch[key].eqNullSafe(counts[key]), "left").drop(counts[key])
@@ -223,14 +264,5 @@ def batch_rejections(batch: DataFrame, table: str, parents: dict[str, DataFrame]
         if child == table and parent in parents:
             flagged = with_known_flag(flagged, fk, parents[parent], TABLE_KEYS[parent], f"_{fk}_ok")
             rules.append((f"unknown_{fk}", ~F.col(f"_{fk}_ok")))
-    for t, column, bound in TEXT_BOUNDS:
-        if t == table:
-            rules.append((f"{column}_too_long", char_length(F.col(column)) > bound))
-    if table in ("sale_records", "sales"):
-        rules.append(("amount_out_of_range", (F.col("amount") < F.lit(AMOUNT_MIN).cast("decimal(10,2)"))
-                      | (F.col("amount") > F.lit(AMOUNT_MAX).cast("decimal(10,2)"))))
-    if table == "workers":
-        rules.append(("role_not_in_domain", canonical_role(F.col("role")).isNull()))
-    if table == "harvests" and as_of is not None:
-        rules.append(("future_harvest", F.col("harvested_on") > F.lit(as_of)))
+    rules += value_rules(table, as_of)
     return _rejections(flagged, [key], rules).distinct()

@@ -5,9 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from mateflow.operators import loading
 from mateflow.plans import reports
 from mateflow.plans.oracles import ORACLE_SQL
+from mateflow.sources import load_tables
 
 JOBS = sorted(set(ORACLE_SQL) | {
     "approx_distinct_buyers_by_month", "approx_distinct_workers_by_lot", "approx_kilos_quantiles_by_lot",
@@ -80,3 +83,12 @@ def test_days_after_work_are_never_broadcast(spark, small_dir, name):
     plan = _plan(getattr(reports, name)(spark, small_dir))
     assert re.search(r"SortMergeJoin\S*\nLeft keys \[2\]: \[lot_id", plan), plan
     assert not re.search(r"BroadcastHashJoin\S*\nLeft keys \[2\]", plan), plan
+
+
+def test_checks_before_a_load_shuffle_only_keys(spark, small_dir):
+    sales, deliveries, buyers = load_tables(spark, small_dir, "sale_records", "deliveries", "buyers")
+    known = {name: rows.select(F.col(key).alias("key"), F.lit(True).alias("stored"))
+             for name, rows, key in [("deliveries", deliveries, "delivery_id"), ("buyers", buyers, "buyer_id")]}
+    plan = _plan(loading.linked_rejections(sales, "sale_records", known))
+    shuffled = [block for block in plan.split("\n(") if block.split("\n", 1)[0].endswith(" Exchange")]
+    assert shuffled and not any("payment_method" in block or "amount" in block for block in shuffled), plan

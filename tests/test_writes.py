@@ -285,6 +285,8 @@ def test_load_database(spark, tmp_path):
     store = writes.store_for(spark, str(tmp_path), "database")
     assert [r.role for r in store.read("workers").collect()] == ["Capataz"]
     assert [r.sale_id for r in store.read("sale_audit").collect()] == [1]
+    assert sorted(map(tuple, store.read("harvests_quarantine").collect())) == [
+        (2, "unknown_lot_id", True), (3, "unknown_lot_id", False), (4, "future_harvest", False)]
 
 
 def append_rows_call(spark, store, batch, parents, mode="fail"):
